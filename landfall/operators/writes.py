@@ -71,24 +71,25 @@ def last_writes(accepted: DataFrame, files: DataFrame, order: tuple[str, ...] =
     candidates = _per_url_key(files).join(url_requests(accepted, order), "url").select(
         "object_key",
         F.struct(
-            *[F.col(f"last.{c}").alias(c) for c in order],
-            F.col("m.member_index").alias("member_index"),
-            F.col("url"),
-            F.col("m.sha256").alias("sha256"),
-            F.col("m.size_bytes").alias("size_bytes"),
-            F.col("m.member_name").alias("member_name"),
+            *[F.col(f"last.{c}").alias(f"o_{c}") for c in order],
+            F.col("m.member_index").alias("o_member_index"),
+            F.col("url").alias("p_url"),
+            F.col("m.sha256").alias("p_sha256"),
+            F.col("m.size_bytes").alias("p_size_bytes"),
+            F.col("m.member_name").alias("p_member_name"),
         ).alias("w"),
     )
     winners = candidates.groupBy("object_key").agg(F.max("w").alias("w"))
+    ordered = [F.col(f"w.o_{c}").alias(c) for c in order if c != "url"]
     return winners.select(
         "object_key",
-        *[F.col(f"w.{c}").alias(c) for c in order],
-        "w.member_index",
-        "w.url",
-        "w.sha256",
-        "w.size_bytes",
-        "w.member_name",
-        write_order(*[f"w.{c}" for c in order], "w.member_index").alias("write_order"),
+        *ordered,
+        F.col("w.o_member_index").alias("member_index"),
+        F.col("w.p_url").alias("url"),
+        F.col("w.p_sha256").alias("sha256"),
+        F.col("w.p_size_bytes").alias("size_bytes"),
+        F.col("w.p_member_name").alias("member_name"),
+        write_order(*[f"w.o_{c}" for c in order], "w.o_member_index").alias("write_order"),
     )
 
 
