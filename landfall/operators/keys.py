@@ -71,40 +71,46 @@ def resolve_clashes(candidates: DataFrame, existing: DataFrame, order_col: str =
     Equal keys replace and do not clash.  Adds ``decision``: 'write' or
     'clash'.
 
-    The sequential rule has a closed form.  A candidate clashing with a
-    stored key is always skipped, and skipped writes never affect later
-    ones, so those are removed first.  Among the rest, a key is written
-    exactly when it is the earliest write of its own subtree (itself and
-    every key below it) and no ancestor key is the earliest write of its own
-    subtree.  Both conditions need only aggregated-prefix joins, never the
-    run order itself.
+    The sequential rule has a closed form.  Treat stored keys as writes made
+    before every candidate.  Skipped writes never affect later ones, and a
+    key is written exactly when it is the earliest write of its own subtree
+    (itself and every key below it) and no ancestor key is the earliest
+    write of its own subtree.  Both conditions need only an aggregate over
+    folder prefixes and equality joins, never the run order itself.
     """
-    cand = candidates.select("object_key", order_col)
-    cand_anc = _ancestors(cand, "object_key", order_col)
-
-    # Candidates below a stored file, and candidates that are stored folders.
-    stored = existing.select(F.col("object_key").alias("_anc")).distinct()
-    stored_files_over_cand = stored.join(cand_anc.select("_anc").distinct(), "_anc", "left_semi")
-    under_stored_file = cand_anc.join(stored_files_over_cand, "_anc", "left_semi").select(
-        F.col("_key").alias("object_key")
+    order_type = candidates.schema[order_col].dataType
+    rank = F.struct(F.lit(1).alias("tier"), F.col(order_col).alias("order"))
+    stored_rank = F.struct(F.lit(0).alias("tier"), F.lit(None).cast(order_type).alias("order"))
+    # One node per key; a stored key that the run also writes keeps its stored rank.
+    nodes = (
+        candidates.select("object_key", rank.alias("_rank"), F.lit(True).alias("_candidate"))
+        .unionByName(existing.select("object_key", stored_rank.alias("_rank"), F.lit(False).alias("_candidate")))
+        .groupBy("object_key")
+        .agg(F.min("_rank").alias("_rank"), F.max("_candidate").alias("_candidate"))
     )
-    stored_folders = _ancestors(existing, "object_key").select(F.col("_anc").alias("object_key")).distinct()
-    over_stored_key = cand.join(stored_folders, "object_key", "left_semi").select("object_key")
-    blocked = under_stored_file.unionByName(over_stored_key).distinct()
-    rest = cand.join(blocked, "object_key", "left_anti")
-
-    # Earliest write below each remaining key.
-    rest_anc = _ancestors(rest, "object_key", order_col)
-    below = rest_anc.groupBy(F.col("_anc").alias("object_key")).agg(F.min(order_col).alias("_below"))
-    ranked = rest.join(below, "object_key", "left").withColumn(
-        "_first", F.col("_below").isNull() | (F.col(order_col) < F.col("_below"))
+    node_anc = _ancestors(nodes, "object_key", "_rank")
+
+    # Earliest write below each key (a partial aggregate collapses shared prefixes).
+    below = node_anc.groupBy(F.col("_anc").alias("object_key")).agg(F.min("_rank").alias("_below"))
+    ranked = nodes.join(below, "object_key", "left").withColumn(
+        "_first", F.col("_below").isNull() | (F.col("_rank") < F.col("_below"))
     )
-    # Keys that win their subtree while having keys below them block those keys.
+    # A key that is first in its subtree and has keys below it blocks all of them.
     blocking = ranked.where(F.col("_first") & F.col("_below").isNotNull()).select(F.col("object_key").alias("_anc"))
-    shadowed = rest_anc.join(blocking, "_anc", "left_semi").select(F.col("_key").alias("object_key")).distinct()
-    written = ranked.where(F.col("_first")).select("object_key").join(shadowed, "object_key", "left_anti")
-
-    return candidates.join(written.withColumn("_w", F.lit(True)), "object_key", "left").select(
-        *candidates.columns,
-        F.when(F.col("_w"), F.lit("write")).otherwise(F.lit("clash")).alias("decision"),
+    shadowed = (
+        node_anc.join(blocking, "_anc", "left_semi")
+        .select(F.col("_key").alias("object_key"))
+        .distinct()
+        .withColumn("_shadowed", F.lit(True))
+    )
+    decided = (
+        ranked.where(F.col("_candidate"))
+        .join(shadowed, "object_key", "left")
+        .select(
+            "object_key",
+            F.when(F.col("_first") & F.col("_shadowed").isNull(), F.lit("write"))
+            .otherwise(F.lit("clash"))
+            .alias("decision"),
+        )
     )
+    return candidates.join(decided, "object_key")
