@@ -19,7 +19,9 @@ from landfall.operators.requests import distinct_requests
 from landfall.operators.requests import validate_requests as validate
 from landfall.operators.upsert import upsert
 from landfall.plans.landing import Landing
+from landfall.session import work_dir
 from landfall.sources.tables import read_table
+from landfall.streaming import container_totals as streaming_totals
 
 PATIENT_DATA = "patient-data"
 
@@ -197,3 +199,11 @@ def prefix_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Objects and bytes per top-level folder of each container."""
     return inventory.prefix_totals(read_table(spark, tables, "blob_listing"))
 
+
+
+def stream_container_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-container totals kept by a stream over the listing file(s)."""
+    state = work_dir(spark, "stream-container-totals")
+    return streaming_totals.stream_container_totals(
+        spark, tables, read_table(spark, tables, "storage_containers"), state, file_glob="blob_listing*.parquet"
+    )
