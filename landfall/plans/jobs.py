@@ -31,9 +31,9 @@ def _landing(spark: SparkSession, tables: str) -> Landing:
 
 
 def _served_archives(spark: SparkSession, tables: str) -> DataFrame:
-    """Every body the web serves with status 200: url, body."""
+    """Every non-null body the web serves with status 200: url, body."""
     web = read_table(spark, tables, "remote_files")
-    return web.where(fetch.is_accepted()).select("url", "body")
+    return web.where(fetch.is_accepted() & F.col("body").isNotNull()).select("url", "body")
 
 
 def _served_scan(spark: SparkSession, tables: str, digest: bool) -> DataFrame:

@@ -66,6 +66,7 @@ class Run:
         self.store = dict(store)
         self.errors = []
         self.writes = []
+        self.readable = []
         self.outcomes = {}
         for r in sorted(self.requests, key=lambda r: (r["requested_at"], r["request_id"])):
             self._request(r)
@@ -100,6 +101,8 @@ class Run:
         )
         self.outcomes[rid] = (url, 200, "landed", stats)
         for index, name, data in files:
+            if data is not None:
+                self.readable.append(((r["requested_at"], rid, index), RAW + name, data, rid, index, name))
             if data is None:
                 self.errors.append((rid, "member", 200, index, name))
             elif unsafe(name):
@@ -107,9 +110,9 @@ class Run:
             else:
                 self.writes.append(((r["requested_at"], rid, index), RAW + name, data, rid, index, name))
 
-    def last_writes(self):
+    def last_writes(self, writes=None):
         last = {}
-        for w in self.writes:
+        for w in self.writes if writes is None else writes:
             if w[1] not in last or w[0] > last[w[1]][0]:
                 last[w[1]] = w
         return last
