@@ -28,7 +28,7 @@ from landfall.session import ship_package
 SCAN_SCHEMA = (
     "url string, entry_count int, archive_error string, member_index int, "
     "member_name string, is_folder boolean, readable boolean, size_bytes long, "
-    "sha256 string, member_error string"
+    "sha256 string, member_error string, name_count int, last_of_name boolean"
 )
 
 CONTENT_SCHEMA = (
@@ -47,6 +47,8 @@ _SCAN_FIELDS = [
     ("size_bytes", pa.int64()),
     ("sha256", pa.string()),
     ("member_error", pa.string()),
+    ("name_count", pa.int32()),
+    ("last_of_name", pa.bool_()),
 ]
 _SCAN_ARROW = pa.schema(_SCAN_FIELDS)
 _CONTENT_ARROW = pa.schema(
@@ -107,6 +109,7 @@ def _scan_partition(digest: bool, on_error: str):
                 with archive:
                     infos = list(zipread.entries(archive))
                     emit(url=url, entry_count=len(infos))
+                    pending = []
                     for index, info, name in infos:
                         folder = name.endswith("/")
                         row = dict(
@@ -126,9 +129,11 @@ def _scan_partition(digest: bool, on_error: str):
                                         f"unreadable member {index} {name!r} of {url}: {exc}"
                                     ) from exc
                                 row.update(readable=False, member_error=str(exc))
+                        pending.append(row)
+                    if digest:
+                        _mark_last_of_name(pending)
+                    for row in pending:
                         emit(**row)
-                        if len(rows["url"]) >= BATCH_ROWS:
-                            yield flush()
                 if len(rows["url"]) >= BATCH_ROWS:
                     yield flush()
         if rows["url"]:
@@ -137,6 +142,26 @@ def _scan_partition(digest: bool, on_error: str):
     return scan
 
 
+def _mark_last_of_name(rows: list[dict]) -> None:
+    """Flag, per name, the last readable file entry and count the readable ones.
+
+    All entries of an archive are in one task, so what a later aggregate
+    per (archive, name) would compute is done here without a shuffle.
+    """
+    counts: dict[str, int] = {}
+    last: dict[str, int] = {}
+    for position, row in enumerate(rows):
+        if row.get("readable"):
+            name = row["member_name"]
+            counts[name] = counts.get(name, 0) + 1
+            last[name] = position
+    for position, row in enumerate(rows):
+        if row.get("readable"):
+            name = row["member_name"]
+            row["name_count"] = counts[name]
+            row["last_of_name"] = last[name] == position
+
+
 def scan_archives(
     archives: DataFrame,
     *,

@@ -118,6 +118,16 @@ def fetch_urls(requests: DataFrame, web: DataFrame | Transport) -> DataFrame:
     return joined.drop("_key", "_url").withColumn("transport_error", F.col("status_code").isNull())
 
 
+def fetch_status(requests: DataFrame, resp: DataFrame) -> DataFrame:
+    """Each request's response status, without touching bodies.
+
+    Adds status_code (null on a transport failure) and accepted.
+    """
+    status = resp.select(F.col("url").alias("_url"), "status_code")
+    joined = requests.withColumn("_key", request_key("url")).join(status, F.col("_key") == F.col("_url"), "left")
+    return joined.drop("_key", "_url").withColumn("accepted", is_accepted())
+
+
 def is_accepted(status: str = "status_code"):
     """True only for status exactly 200; false for every other code and for null."""
     return F.col(status).eqNullSafe(F.lit(ACCEPTED_STATUS))

@@ -28,3 +28,19 @@ def salted_expand(
     salted_many = many.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(buckets)).cast("int"))
     salted_few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_many.join(salted_few, [key, "_salt"], "inner").drop("_salt")
+
+
+#: Largest number of rows :func:`broadcast_if_small` will broadcast.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Counting costs one job over ``df``, which should be cheap (small or
+    already materialised).  Beyond the bound the plain DataFrame is
+    returned and the join shuffles both sides, with adaptive execution
+    splitting skewed partitions.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

@@ -41,13 +41,14 @@ def check_request_schema(requests: DataFrame) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``.
+    """One row per request.
 
-    Repeated rows of a request are identical copies, so any of them stands
-    for the request.  Planned as a hash aggregate with a map-side partial
+    Repeated rows of a request are identical copies, so dropping equal rows
+    leaves one row per ``request_id``; select the columns you need first.
+    Planned as a hash aggregate on the row itself with a map-side partial
     step, so copies collapse before the shuffle.
     """
-    return requests.dropDuplicates(["request_id"])
+    return requests.distinct()
 
 
 def url_problem(url: str = "url"):

@@ -10,7 +10,9 @@ salted join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import RAW_PREFIX, has_unsafe_segment, object_key, size_mib, write_order
@@ -21,7 +23,7 @@ def readable_files(scan: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Readable file entries of a digested scan, keyed, with an ``unsafe`` flag.
 
     Columns: url, member_index, member_name, object_key, size_bytes, sha256,
-    unsafe.
+    name_count, last_of_name, unsafe.
     """
     return scan.where(F.col("member_index").isNotNull() & ~F.col("is_folder") & F.col("readable")).select(
         "url",
@@ -30,6 +32,8 @@ def readable_files(scan: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
         object_key("member_name", prefix).alias("object_key"),
         "size_bytes",
         "sha256",
+        "name_count",
+        "last_of_name",
         has_unsafe_segment("member_name").alias("unsafe"),
     )
 
@@ -37,59 +41,91 @@ def readable_files(scan: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
 #: Columns that order the runs (requests) of a landing; member_index follows.
 REQUEST_ORDER = ("requested_at", "request_id")
 
+_TWO_64 = 1 << 64
+_TWO_63 = 1 << 63
+_TWO_61 = 1 << 61
+
+
+def _dec(value: int) -> Column:
+    return F.lit(Decimal(value)).cast("decimal(38,0)")
+
+
+def request_rank(requested_at: str = "requested_at", request_id: str = "request_id") -> Column:
+    """(requested_at, request_id) packed into one ``decimal(38,0)`` that orders like the pair.
+
+    ``(micros + 2**61) * 2**64 + (request_id + 2**63)`` stays below 10**38 for
+    any timestamp within 73,000 years of 1970.  A decimal aggregation buffer
+    is mutable in place, so ``max`` of it runs as a hash aggregate, where
+    ``max`` of a struct would need a sort-based one.
+    """
+    micros = F.unix_micros(F.col(requested_at)).cast("decimal(38,0)") + _dec(_TWO_61)
+    rid = F.col(request_id).cast("decimal(38,0)") + _dec(_TWO_63)
+    return (micros * _dec(_TWO_64) + rid).cast("decimal(38,0)")
+
+
+def rank_parts(rank: str) -> tuple[Column, Column]:
+    """(requested_at, request_id) back from :func:`request_rank`."""
+    r = F.col(rank)
+    request_id = ((r % _dec(_TWO_64)) - _dec(_TWO_63)).cast("long")
+    micros = F.expr(f"`{rank}` div {_TWO_64}").cast("long") - F.lit(_TWO_61)
+    return F.timestamp_micros(micros), request_id
+
 
 def url_requests(accepted: DataFrame, order: tuple[str, ...] = REQUEST_ORDER) -> DataFrame:
     """Per url: how many accepted runs name it, and the last of them.
 
-    ``last`` is the struct of ``order`` columns of the url's latest run.  A
-    partial aggregate on each task collapses a hot url before the shuffle.
+    Columns: url, n_requests, last_rank (orders urls by their last run) and
+    the ``order`` columns of that run.  With the default order the
+    aggregate is a hash aggregate over a packed decimal (see
+    :func:`request_rank`) with a partial step on every task, so a hot url
+    collapses before the shuffle.  Other orders use a struct maximum.
     """
-    return accepted.groupBy("url").agg(
-        F.count(F.lit(1)).alias("n_requests"),
-        F.max(write_order(*order)).alias("last"),
+    if tuple(order) == REQUEST_ORDER:
+        agg = accepted.groupBy("url").agg(
+            F.count(F.lit(1)).alias("n_requests"), F.max(request_rank()).alias("last_rank")
+        )
+        requested_at, request_id = rank_parts("last_rank")
+        return agg.select("url", "n_requests", "last_rank", requested_at.alias("requested_at"), request_id.alias("request_id"))
+    agg = accepted.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.max(write_order(*order)).alias("last_rank")
     )
+    return agg.select("url", "n_requests", "last_rank", *[F.col(f"last_rank.{c}").alias(c) for c in order if c != "url"])
 
 
-def _per_url_key(files: DataFrame) -> DataFrame:
-    return files.groupBy("url", "object_key").agg(
-        F.count(F.lit(1)).alias("n_members"),
-        F.max(F.struct("member_index", "sha256", "size_bytes", "member_name")).alias("m"),
+def _candidates(accepted: DataFrame, files: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """The last entry of each name in each archive, with its url's last run."""
+    last = files.where(F.col("last_of_name")).select(
+        "url", "object_key", "member_index", "member_name", "sha256", "size_bytes", "name_count"
     )
+    return last.join(url_requests(accepted, order), "url")
 
 
 def last_writes(accepted: DataFrame, files: DataFrame, order: tuple[str, ...] = REQUEST_ORDER) -> DataFrame:
     """The last write of each object key, as sequential overwrite leaves it.
 
     Writes are ordered by the ``order`` columns of their run (by default
-    requested_at, request_id), then member_index.  For one url the last
-    write of a key is its latest run with the key's last entry, so the
-    per-key maximum is taken over (url, key) rows only, never over requests.
+    requested_at, request_id), then member_index.  Within one archive the
+    scan already flagged the last entry of each name, and within one url
+    the last run wins, so each key's winner is the candidate whose url has
+    the latest last run: distinct urls never share a last run.  That maximum
+    is a hash aggregate per key, joined back to its candidate.
     ``files`` must come from the accepted archives.
     Columns: object_key, the order columns, member_index, url, sha256,
     size_bytes, member_name, write_order.
     """
-    candidates = _per_url_key(files).join(url_requests(accepted, order), "url").select(
-        "object_key",
-        F.struct(
-            *[F.col(f"last.{c}").alias(f"o_{c}") for c in order],
-            F.col("m.member_index").alias("o_member_index"),
-            F.col("url").alias("p_url"),
-            F.col("m.sha256").alias("p_sha256"),
-            F.col("m.size_bytes").alias("p_size_bytes"),
-            F.col("m.member_name").alias("p_member_name"),
-        ).alias("w"),
-    )
-    winners = candidates.groupBy("object_key").agg(F.max("w").alias("w"))
-    ordered = [F.col(f"w.o_{c}").alias(c) for c in order if c != "url"]
+    cands = _candidates(accepted, files, order)
+    best = cands.groupBy("object_key").agg(F.max("last_rank").alias("last_rank"))
+    winners = cands.join(best, ["object_key", "last_rank"])
+    ordered = [c for c in order if c != "url"]
     return winners.select(
         "object_key",
         *ordered,
-        F.col("w.o_member_index").alias("member_index"),
-        F.col("w.p_url").alias("url"),
-        F.col("w.p_sha256").alias("sha256"),
-        F.col("w.p_size_bytes").alias("size_bytes"),
-        F.col("w.p_member_name").alias("member_name"),
-        write_order(*[f"w.o_{c}" for c in order], "w.o_member_index").alias("write_order"),
+        "member_index",
+        "url",
+        "sha256",
+        "size_bytes",
+        "member_name",
+        write_order(*order, "member_index").alias("write_order"),
     )
 
 
@@ -97,14 +133,15 @@ def overwritten_keys(accepted: DataFrame, files: DataFrame) -> DataFrame:
     """Keys written more than once, with the number of distinct contents and the winner.
 
     write_count is the sum over urls of (requests naming the url) x (entries
-    of its archive with that key), computed without expanding requests.
+    of its archive with that name), computed without expanding requests.
     ``files`` must come from the accepted archives.
     Columns: object_key, write_count, content_count, winner_request_id,
     winner_member_index.
     """
-    per_url = _per_url_key(files).join(url_requests(accepted), "url")
-    counts = per_url.groupBy("object_key").agg(
-        F.sum(F.col("n_requests") * F.col("n_members")).alias("write_count")
+    counts = (
+        _candidates(accepted, files, REQUEST_ORDER)
+        .groupBy("object_key")
+        .agg(F.sum(F.col("n_requests") * F.col("name_count")).alias("write_count"))
     )
     contents = files.groupBy("object_key").agg(F.countDistinct("sha256").alias("content_count"))
     winners = last_writes(accepted, files).select(

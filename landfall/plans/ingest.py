@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import RAW_PREFIX, size_mib
 from landfall.operators import archives as arch
 from landfall.operators import fetch, writes
+from landfall.operators.joins import broadcast_if_small
 from landfall.operators.keys import resolve_clashes
 from landfall.plans.landing import Landing
 from landfall.session import materialize
@@ -102,7 +103,7 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
         .groupBy("url")
         .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
     )
-    assignments = landing.archives.join(picks, "url")
+    assignments = landing.archives.join(broadcast_if_small(picks, landing.broadcast_rows), "url")
     written = materialize(store.land_members(assignments, store_root), "writes")
     if strict:
         failed = written.where(F.col("status") != "written").limit(1).collect()
@@ -216,7 +217,7 @@ def land_stored_archives(
         .groupBy("url")
         .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
     )
-    written = materialize(store.land_members(archives.join(picks, "url"), store_root), "writes")
+    written = materialize(store.land_members(archives.join(broadcast_if_small(picks), "url"), store_root), "writes")
     problems = arch.archive_errors(scan).select(
         F.lit(None).cast("long").alias("request_id"),
         "kind",

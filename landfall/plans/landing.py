@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import RAW_PREFIX, is_blank
 from landfall.operators import archives as arch
 from landfall.operators import fetch, writes
-from landfall.operators.joins import DEFAULT_SALT_BUCKETS, salted_expand
+from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, broadcast_if_small, salted_expand
 from landfall.operators.requests import distinct_requests
 from landfall.session import materialize
 
@@ -32,7 +32,8 @@ class Landing:
     request are copies.  ``web`` is a response table or a transport (see
     :mod:`landfall.operators.fetch`).  With ``durable=True`` the fetched
     responses (transport only) and the archive scan are computed once and
-    stored under the checkpoint folder.
+    stored under the checkpoint folder, and the small sides of joins that
+    would move archive bodies are broadcast after a size check.
     """
 
     def __init__(
@@ -43,12 +44,14 @@ class Landing:
         prefix: str = RAW_PREFIX,
         salt_buckets: int = DEFAULT_SALT_BUCKETS,
         durable: bool = False,
+        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
         self.manifest = manifest
         self.web = web
         self.prefix = prefix
         self.salt_buckets = salt_buckets
         self.durable = durable
+        self.broadcast_rows = broadcast_rows
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -62,8 +65,8 @@ class Landing:
 
     @cached_property
     def fetched(self) -> DataFrame:
-        """Per request: status_code, body_bytes, body_sha256, transport_error, accepted."""
-        return fetch.fetch_urls(self.requests, self.responses).withColumn("accepted", fetch.is_accepted())
+        """Per request: request_id, url, requested_at, status_code, accepted."""
+        return fetch.fetch_status(self.requests, self.responses)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -72,8 +75,14 @@ class Landing:
 
     @cached_property
     def archives(self) -> DataFrame:
-        """Bodies of the accepted urls, one row per url: url, body."""
+        """Bodies of the accepted urls, one row per url: url, body.
+
+        The set of accepted urls is broadcast when its size is checked to be
+        small, so archive bodies are read in place and never shuffled.
+        """
         urls = self.accepted.select("url").distinct()
+        if self.durable:
+            urls = broadcast_if_small(urls, self.broadcast_rows)
         return self.responses.where(fetch.is_accepted()).select("url", "body").join(urls, "url", "left_semi")
 
     @cached_property

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import RAW_PREFIX
+from landfall.operators.joins import broadcast_if_small
 from landfall.operators.keys import resolve_clashes
 from landfall.operators.requests import REQUEST_FIELDS
 from landfall.plans.ingest import store_listing
@@ -66,7 +67,8 @@ def land_batch(
         .groupBy("url")
         .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
     )
-    written = materialize(store.land_members(landing.archives.join(picks, "url"), store_root), "stream-writes")
+    assignments = landing.archives.join(broadcast_if_small(picks, landing.broadcast_rows), "url")
+    written = materialize(store.land_members(assignments, store_root), "stream-writes")
     delta = written.where(F.col("status") == "written").join(
         decided.select("url", "member_index", "object_key", "write_order"), ["url", "member_index", "object_key"]
     )
