@@ -95,9 +95,11 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
     if strict:
         _check_archives(landing)
 
-    decided = materialize(
-        resolve_clashes(landing.winners, store.store_keys(spark, store_root)), "decisions"
-    )
+    # Both inputs of the clash decision are read several times by its plan, and
+    # the store listing runs Python: store them once.
+    winners = materialize(landing.winners, "winners")
+    existing = materialize(store.store_keys(spark, store_root), "store-keys")
+    decided = materialize(resolve_clashes(winners, existing), "decisions")
     picks = (
         decided.where(F.col("decision") == "write")
         .groupBy("url")
@@ -211,7 +213,9 @@ def land_stored_archives(
     safe = files.where(~F.col("unsafe")).drop("unsafe")
     runs = archives.select("url")
     winners = writes.last_writes(runs, safe, order=("url",))
-    decided = materialize(resolve_clashes(winners, store.store_keys(spark, store_root)), "decisions")
+    winners = materialize(winners, "winners")
+    existing = materialize(store.store_keys(spark, store_root), "store-keys")
+    decided = materialize(resolve_clashes(winners, existing), "decisions")
     picks = (
         decided.where(F.col("decision") == "write")
         .groupBy("url")

@@ -61,7 +61,9 @@ def land_batch(
     newer = winners.join(previous, "object_key", "left").where(
         F.col("_held").isNull() | (F.col("write_order") > F.col("_held"))
     ).drop("_held")
-    decided = materialize(resolve_clashes(newer, store.store_keys(spark, store_root)), "stream-decisions")
+    newer = materialize(newer, "stream-winners")
+    existing = materialize(store.store_keys(spark, store_root), "stream-store-keys")
+    decided = materialize(resolve_clashes(newer, existing), "stream-decisions")
     picks = (
         decided.where(F.col("decision") == "write")
         .groupBy("url")
