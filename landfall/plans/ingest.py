@@ -207,7 +207,7 @@ def land_stored_archives(
     ``request_id`` null, the archive's path in ``member_name`` for archive
     rows); the job does not stop.
     """
-    archives = materialize(read_archive_folder(spark, folder), "archives")
+    archives = read_archive_folder(spark, folder)
     scan = materialize(arch.scan_archives(archives, digest=True), "scan")
     files = writes.readable_files(scan, prefix)
     safe = files.where(~F.col("unsafe")).drop("unsafe")

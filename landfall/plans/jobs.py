@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import RAW_PREFIX
+from landfall.functions.columns import RAW_PREFIX, size_mib
 from landfall.operators import archives as arch
 from landfall.operators import fetch, inventory, keys, writes
 from landfall.operators.requests import distinct_requests
@@ -207,3 +207,42 @@ def stream_container_totals(spark: SparkSession, tables: str) -> DataFrame:
     return streaming_totals.stream_container_totals(
         spark, tables, read_table(spark, tables, "storage_containers"), state, file_glob="blob_listing*.parquet"
     )
+
+
+def source_landing_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feed (source_name, trigger): how its requests fared and what they landed.
+
+    Columns: source_name, trigger, requests, accepted, landed, bad_archives,
+    files, file_bytes, file_mib.  ``files`` and ``file_bytes`` count the
+    readable files of each landed request's archive, so a feed that keeps
+    re-requesting the same release shows it in its byte count.
+    """
+    manifest = read_table(spark, tables, "fetch_requests")
+    landing = Landing(manifest, read_table(spark, tables, "remote_files"))
+    feeds = distinct_requests(manifest.select("request_id", "source_name", "trigger"))
+    outcomes = landing.request_outcomes().join(feeds, "request_id")
+    summary = outcomes.groupBy("source_name", "trigger").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("outcome").isin("landed", "bad_archive"), 1)).alias("accepted"),
+        F.count(F.when(F.col("outcome") == "landed", 1)).alias("landed"),
+        F.count(F.when(F.col("outcome") == "bad_archive", 1)).alias("bad_archives"),
+        F.coalesce(F.sum("file_count"), F.lit(0)).cast("long").alias("files"),
+        F.coalesce(F.sum("file_bytes"), F.lit(0)).cast("long").alias("file_bytes"),
+    )
+    return summary.withColumn("file_mib", size_mib("file_bytes"))
+
+
+def stale_raw_objects(spark: SparkSession, tables: str) -> DataFrame:
+    """Objects under raw-data/ of the patient-data store that the manifest no longer writes.
+
+    A key is stale when no readable, safely named file of any accepted
+    request's archive maps to it.  Columns: object_key, size_bytes,
+    last_modified.
+    """
+    stored = read_table(spark, tables, "landed_objects").where(
+        (F.col("container") == PATIENT_DATA) & F.col("object_key").startswith(RAW_PREFIX)
+    )
+    run_keys = _landing(spark, tables).safe_files.select("object_key")
+    return stored.join(run_keys, "object_key", "left_anti").select(
+        "object_key", F.octet_length("content").cast("long").alias("size_bytes"), "last_modified"
+    )

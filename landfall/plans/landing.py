@@ -80,9 +80,7 @@ class Landing:
         The set of accepted urls is broadcast when its size is checked to be
         small, so archive bodies are read in place and never shuffled.
         """
-        urls = self.accepted.select("url").distinct()
-        if self.durable:
-            urls = broadcast_if_small(urls, self.broadcast_rows)
+        urls = broadcast_if_small(self.accepted.select("url").distinct(), self.broadcast_rows)
         return self.responses.where(fetch.is_accepted()).select("url", "body").join(urls, "url", "left_semi")
 
     @cached_property

@@ -140,3 +140,24 @@ def test_archive_jobs(spark, case):
 def test_counts_are_consistent(case):
     _, run, _, _ = case
     assert Counter(e[1] for e in run.errors)
+
+
+def test_added_reports(spark, case):
+    folder, run, _, patient = case
+    feeds = {r["request_id"]: (r["source_name"], r["trigger"]) for r in rows(folder, "fetch_requests", "request_id, source_name, trigger")}
+    summary = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for rid, (_, _, outcome, stats) in run.outcomes.items():
+        s = summary[feeds[rid]]
+        s[0] += 1
+        s[1] += outcome in ("landed", "bad_archive")
+        s[2] += outcome == "landed"
+        s[3] += outcome == "bad_archive"
+        if stats:
+            s[4] += stats[1]
+            s[5] += stats[3]
+    exp = {k: (*v, bf.mib(v[5])) for k, v in summary.items()}
+    got = {(r.source_name, r.trigger): tuple(r)[2:] for r in jobs.source_landing_summary(spark, folder).collect()}
+    assert got == exp
+    written = {w[1] for w in run.writes}
+    stale = {k for k in patient if k.startswith(bf.RAW) and k not in written}
+    assert {r.object_key for r in jobs.stale_raw_objects(spark, folder).collect()} == stale
