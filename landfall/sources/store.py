@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
 
 from landfall.functions import zipread
 from landfall.session import ship_package
@@ -295,17 +295,57 @@ def _file_digest(fs: pafs.FileSystem, path: str) -> str:
             h.update(chunk)
 
 
+class _WriteSummary(WriterCommitMessage):
+    def __init__(self, written: int, refused: list[tuple[str, str]]):
+        self.written = written
+        self.refused = refused
+
+
+class StoreWriteError(RuntimeError):
+    """Some rows of a ``landfall_objects`` write were refused."""
+
+
+class _ObjectWriter(DataSourceWriter):
+    def __init__(self, root: str):
+        self.root = root
+
+    def write(self, rows) -> WriterCommitMessage:
+        putter = _Putter(self.root)
+        written = 0
+        refused: list[tuple[str, str]] = []
+        for row in rows:
+            key, data = row["object_key"], row["content"]
+            if data is None:
+                refused.append((key, "no content"))
+                continue
+            _, _, status, error = putter.put(key, _bytes_filler(bytes(data)))
+            if status == "written":
+                written += 1
+            else:
+                refused.append((key, f"{status}: {error}"))
+        return _WriteSummary(written, refused[:100])
+
+    def commit(self, messages) -> None:
+        refused = [r for m in messages if m is not None for r in m.refused]
+        if refused:
+            raise StoreWriteError(f"{len(refused)}+ objects refused, e.g. {refused[0][0]!r}: {refused[0][1]}")
+
+
 def _flag(options, name: str) -> bool:
     return str(options.get(name, "false")).lower() == "true"
 
 
 class ObjectStoreSource(DataSource):
-    """``spark.read.format("landfall_objects").load(root)``.
-
-    One row per object: object_key and size_bytes; with option ``digest`` the
-    lower-case hex SHA-256 of its content, and with option ``content`` the
-    bytes themselves.  Folders are not objects.  Input partitions are the
-    root's top-level folders, plus top-level files in packs.
+    """``spark.read.format("landfall_objects").load(root)`` and its writer.
+
+    Reading gives one row per object: object_key and size_bytes; with option
+    ``digest`` the lower-case hex SHA-256 of its content, and with option
+    ``content`` the bytes themselves.  Folders are not objects.  Input
+    partitions are the root's top-level folders, plus top-level files in
+    packs.  ``df.write.format("landfall_objects").mode("append").save(root)``
+    writes each (object_key, content) row under its exact key, replacing an
+    equal key; unsafe or clashing keys make the write fail after the other
+    rows are written.
     """
 
     @classmethod
@@ -319,6 +359,13 @@ class ObjectStoreSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return _ObjectReader(self.options["path"], _flag(self.options, "digest"), _flag(self.options, "content"))
 
+    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+        if overwrite:
+            raise ValueError("landfall_objects never clears a store; write with mode('append')")
+        root = self.options["path"]
+        ensure_root(root)
+        return _ObjectWriter(root)
+
 
 def register(spark: SparkSession) -> None:
     """Register the ``landfall_objects`` data source with a session."""

@@ -81,3 +81,17 @@ def test_read_objects_keeps_empty_and_hidden(spark, scratch):
             fh.write(data)
     got = {r.object_key: bytes(r.content) for r in store.read_objects(spark, scratch).collect()}
     assert got == {"a.zip": b"PK", ".h": b"x", "_u": b"", "z": b""}
+
+
+def test_data_source_writer(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store.register(spark)
+    df = objects(spark, [("k/a", b"1"), ("k/b", b""), (".h", b"h")])
+    df.write.format("landfall_objects").mode("append").save(root)
+    objects(spark, [("k/a", b"22")]).write.format("landfall_objects").mode("append").save(root)
+    assert listing(spark, root) == {"k/a": (2,), "k/b": (0,), ".h": (1,)}
+    with pytest.raises(Exception, match="refused"):
+        objects(spark, [("../up", b"x")]).write.format("landfall_objects").mode("append").save(root)
+    with pytest.raises(Exception, match="never clears"):
+        df.write.format("landfall_objects").mode("overwrite").save(root)
+    assert listing(spark, root) == {"k/a": (2,), "k/b": (0,), ".h": (1,)}
