@@ -107,17 +107,30 @@ class Landing:
     # Reports -------------------------------------------------------------
 
     def archive_stats(self) -> DataFrame:
-        """Per accepted url: archive_error, entry_count, file_count, bad_members, file_bytes."""
-        entry = F.col("member_index").isNotNull()
-        file_entry = entry & ~F.col("is_folder")
-        return self.scan.groupBy("url").agg(
-            F.max("archive_error").alias("archive_error"),
-            F.max("entry_count").cast("long").alias("entry_count"),
-            F.count(F.when(file_entry, 1)).alias("file_count"),
-            F.count(F.when(file_entry & ~F.col("readable"), 1)).alias("bad_members"),
-            F.coalesce(F.sum(F.when(file_entry & F.col("readable"), F.col("size_bytes"))), F.lit(0))
-            .cast("long")
-            .alias("file_bytes"),
+        """Per accepted url: archive_error, entry_count, file_count, bad_members, file_bytes.
+
+        The scan's archive row carries the error and the entry count; only
+        the file counts and bytes are aggregated (a hash aggregate).
+        """
+        heads = self.scan.where(F.col("member_index").isNull()).select(
+            "url", "archive_error", F.col("entry_count").cast("long").alias("entry_count")
+        )
+        files = (
+            self.scan.where(F.col("member_index").isNotNull() & ~F.col("is_folder"))
+            .groupBy("url")
+            .agg(
+                F.count(F.lit(1)).alias("file_count"),
+                F.count(F.when(~F.col("readable"), 1)).alias("bad_members"),
+                F.sum(F.when(F.col("readable"), F.col("size_bytes"))).alias("file_bytes"),
+            )
+        )
+        return heads.join(files, "url", "left").select(
+            "url",
+            "archive_error",
+            "entry_count",
+            F.coalesce("file_count", F.lit(0)).cast("long").alias("file_count"),
+            F.coalesce("bad_members", F.lit(0)).cast("long").alias("bad_members"),
+            F.coalesce("file_bytes", F.lit(0)).cast("long").alias("file_bytes"),
         )
 
     def request_outcomes(self) -> DataFrame:
