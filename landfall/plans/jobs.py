@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import RAW_PREFIX, size_mib
+from landfall.functions.columns import RAW_PREFIX, is_blank, size_mib
 from landfall.operators import archives as arch
 from landfall.operators import fetch, inventory, keys, writes
 from landfall.operators.requests import distinct_requests
@@ -246,3 +246,27 @@ def stale_raw_objects(spark: SparkSession, tables: str) -> DataFrame:
     return stored.join(run_keys, "object_key", "left_anti").select(
         "object_key", F.octet_length("content").cast("long").alias("size_bytes"), "last_modified"
     )
+
+
+def failed_url_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Per usable url whose requests fail: the status, how often and when it was tried.
+
+    A request fails when its url is unmatched, gets no status, or a status
+    other than 200.  Columns: url, status_code (null for no response),
+    failed_requests, retries (requests scheduled by 'retry'),
+    first_requested_at, last_requested_at.  All counts are per distinct
+    request; one partial aggregate per task collapses a hot url.
+    """
+    manifest = read_table(spark, tables, "fetch_requests")
+    landing = Landing(manifest, read_table(spark, tables, "remote_files"))
+    triggers = distinct_requests(manifest.select("request_id", "trigger"))
+    failed = (
+        landing.fetched.where(~F.col("accepted") & ~is_blank("url"))
+        .join(triggers, "request_id")
+    )
+    return failed.groupBy("url", "status_code").agg(
+        F.count(F.lit(1)).alias("failed_requests"),
+        F.count(F.when(F.col("trigger") == "retry", 1)).alias("retries"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
+    )

@@ -79,3 +79,17 @@ SELECT container, split_part(blob_name, '/', 1) AS top_folder,
        round_even(CAST(sum(size_bytes) AS DOUBLE) / 1048576, 1) AS total_mib
 FROM o GROUP BY 1, 2
 """
+
+# Per usable url whose requests fail: status, failures, retries, first and last try.
+FAILED_URL_HISTORY_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, url, trigger, requested_at FROM fetch_requests),
+w AS (SELECT url, status_code FROM remote_files WHERE status_code IS NOT NULL),
+f AS (
+  SELECT r.*, w.status_code FROM r LEFT JOIN w ON r.url = w.url
+  WHERE r.url IS NOT NULL AND NOT regexp_matches(r.url, '^[ \t\n\v\f\r]*$'))
+SELECT url, status_code, count(*) AS failed_requests,
+       count(*) FILTER (WHERE trigger = 'retry') AS retries,
+       min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
+FROM f WHERE status_code IS NULL OR status_code <> 200
+GROUP BY url, status_code
+"""

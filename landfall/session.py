@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 #: Session settings landfall is designed for.  AQE re-plans joins at run time:
 #: a join side whose materialised size is below the broadcast threshold is
 #: broadcast (a checked size), and oversized partitions of a skewed join key
-#: are split.  Arrow batches are bounded by bytes as well as rows, because
-#: archive bodies are large cells.
+#: are split.  Arrow batches sent to Python workers are already bounded by
+#: bytes (``spark.sql.execution.arrow.maxBytesPerBatch``, 64 MiB by default),
+#: which keeps large archive bodies from piling up in one batch.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.session.timeZone": "UTC",
 }
 
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`RECOMMENDED_CONF` to a session and return it."""
     for key, value in RECOMMENDED_CONF.items():

@@ -24,6 +24,7 @@ CASES = [
     ("fetch_urls", jobs.fetch_urls, jobs_sql.FETCH_URLS_SQL),
     ("split_by_status", jobs.split_by_status, jobs_sql.SPLIT_BY_STATUS_SQL),
     ("fetch_status_counts", jobs.fetch_status_counts, jobs_sql.FETCH_STATUS_COUNTS_SQL),
+    ("failed_url_history", jobs.failed_url_history, jobs_sql.FAILED_URL_HISTORY_SQL),
 ]
 
 
