@@ -95,11 +95,10 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
     if strict:
         _check_archives(landing)
 
-    # Both inputs of the clash decision are read several times by its plan, and
-    # the store listing runs Python: store them once.
-    winners = materialize(landing.winners, "winners")
-    existing = materialize(store.store_keys(spark, store_root), "store-keys")
-    decided = materialize(resolve_clashes(winners, existing), "decisions")
+    # The store listing is itself stored once (see store.walk_tree), so the
+    # clash decision can read it as often as its plan needs.
+    existing = store.store_keys(spark, store_root)
+    decided = materialize(resolve_clashes(landing.winners, existing), "decisions")
     picks = (
         decided.where(F.col("decision") == "write")
         .groupBy("url")
@@ -213,8 +212,7 @@ def land_stored_archives(
     safe = files.where(~F.col("unsafe")).drop("unsafe")
     runs = archives.select("url")
     winners = writes.last_writes(runs, safe, order=("url",))
-    winners = materialize(winners, "winners")
-    existing = materialize(store.store_keys(spark, store_root), "store-keys")
+    existing = store.store_keys(spark, store_root)
     decided = materialize(resolve_clashes(winners, existing), "decisions")
     picks = (
         decided.where(F.col("decision") == "write")

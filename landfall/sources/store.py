@@ -373,18 +373,100 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ObjectStoreSource)
 
 
+_LEVEL_ARROW = pa.schema([("path", pa.string()), ("is_dir", pa.bool_()), ("size_bytes", pa.int64())])
+_DIGEST_ARROW = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64()), ("sha256", pa.string())])
+
+
+#: Levels of a store walked breadth first before each folder is listed whole.
+SPLIT_LEVELS = 2
+
+
+def _list_level(root: str, recursive: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(root)
+        for batch in batches:
+            out = {"path": [], "is_dir": [], "size_bytes": []}
+            for folder in batch.column("dir").to_pylist():
+                full = f"{base}/{folder}" if folder else base
+                for info in fs.get_file_info(pafs.FileSelector(full, recursive=recursive)):
+                    rel = info.path[len(base) + 1 :]
+                    if info.type == pafs.FileType.Directory:
+                        if not recursive and rel != RESERVED:
+                            out["path"].append(rel)
+                            out["is_dir"].append(True)
+                            out["size_bytes"].append(None)
+                    elif info.type == pafs.FileType.File and not rel.startswith(RESERVED + "/"):
+                        out["path"].append(rel)
+                        out["is_dir"].append(False)
+                        out["size_bytes"].append(info.size)
+            yield pa.RecordBatch.from_pydict(out, schema=_LEVEL_ARROW)
+
+    return run
+
+
+def _digest_files(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(root)
+        for batch in batches:
+            keys = batch.column("object_key").to_pylist()
+            sizes = batch.column("size_bytes").to_pylist()
+            shas = [_file_digest(fs, f"{base}/{key}") for key in keys]
+            yield pa.RecordBatch.from_pydict({"object_key": keys, "size_bytes": sizes, "sha256": shas}, schema=_DIGEST_ARROW)
+
+    return run
+
+
+def _spread(spark: SparkSession) -> int:
+    """Partitions for hash-spreading folders or files over the cluster's cores."""
+    return spark.sparkContext.defaultParallelism
+
+
+def walk_tree(spark: SparkSession, root: str, split_levels: int = SPLIT_LEVELS) -> DataFrame:
+    """Every object of a store with its size, listed in parallel in one job.
+
+    The first ``split_levels`` levels are listed one folder at a time, each
+    level's folders hash-spread over tasks with an explicit partition count;
+    every folder below is then listed whole by one task.  A top-level folder
+    holding most of the store (``raw-data/``) is thereby split by its
+    subfolders; only one flat folder stays with one task, as a single prefix
+    listing cannot be split.  The result is stored once under the
+    checkpoint folder.  Columns: object_key, size_bytes.
+    """
+    from landfall.session import materialize
+
+    require_root(root)
+    ship_package(spark)
+    schema = "path string, is_dir boolean, size_bytes long"
+    frontier = spark.createDataFrame([("",)], "dir string")
+    levels = []
+    for _ in range(split_levels):
+        listed = frontier.mapInArrow(_list_level(root, False), schema).persist()
+        levels.append(listed)
+        frontier = listed.where(F.col("is_dir")).select(F.col("path").alias("dir")).repartition(_spread(spark), "dir")
+    levels.append(frontier.mapInArrow(_list_level(root, True), schema))
+    files = levels[0].where(~F.col("is_dir"))
+    for level in levels[1:]:
+        files = files.unionByName(level.where(~F.col("is_dir")))
+    listing = materialize(files.select(F.col("path").alias("object_key"), "size_bytes"), "listing")
+    for level in levels:
+        level.unpersist()
+    return listing
+
+
 def list_objects(spark: SparkSession, root: str, *, digest: bool = False) -> DataFrame:
     """Every object of the store under every prefix, with its size.
 
-    Sizes come from listing metadata; content is read only when ``digest``
-    is true, to add ``sha256``.  Empty and hidden objects are listed under
-    their exact keys.  Raises FileNotFoundError for a missing root.
+    Sizes come from listing metadata (see :func:`walk_tree`); content is read
+    only when ``digest`` is true, to add ``sha256``, in a separate pass whose
+    files are hash-spread over tasks.  Empty and hidden objects are listed
+    under their exact keys.  Raises FileNotFoundError for a missing root.
     Columns: object_key, size_bytes[, sha256].
     """
-    require_root(root)
-    register(spark)
-    df = spark.read.format("landfall_objects").option("digest", str(digest).lower()).load(root)
-    return df if digest else df.drop("sha256")
+    listing = walk_tree(spark, root)
+    if not digest:
+        return listing
+    spread = listing.repartition(_spread(spark), "object_key")
+    return spread.mapInArrow(_digest_files(root), "object_key string, size_bytes long, sha256 string")
 
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:

@@ -61,8 +61,7 @@ def land_batch(
     newer = winners.join(previous, "object_key", "left").where(
         F.col("_held").isNull() | (F.col("write_order") > F.col("_held"))
     ).drop("_held")
-    newer = materialize(newer, "stream-winners")
-    existing = materialize(store.store_keys(spark, store_root), "stream-store-keys")
+    existing = store.store_keys(spark, store_root)
     decided = materialize(resolve_clashes(newer, existing), "stream-decisions")
     picks = (
         decided.where(F.col("decision") == "write")
