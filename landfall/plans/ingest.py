@@ -95,10 +95,11 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
     if strict:
         _check_archives(landing)
 
-    # The store listing is itself stored once (see store.walk_tree), so the
-    # clash decision can read it as often as its plan needs.
+    # The clash decision reads both of its inputs several times: the winners
+    # are stored once here, and the store listing is stored by the walk.
+    winners = materialize(landing.winners, "winners")
     existing = store.store_keys(spark, store_root)
-    decided = materialize(resolve_clashes(landing.winners, existing), "decisions")
+    decided = materialize(resolve_clashes(winners, existing), "decisions")
     picks = (
         decided.where(F.col("decision") == "write")
         .groupBy("url")
@@ -204,14 +205,16 @@ def land_stored_archives(
     key only the last write is made.  Unreadable archives and members land
     nothing and are reported in ``errors`` (stage 'archive' or 'member',
     ``request_id`` null, the archive's path in ``member_name`` for archive
-    rows); the job does not stop.
+    rows); the job does not stop.  The folder is listed once; archive bytes
+    are read once to scan them and once more, only for archives with
+    writes, to land them.
     """
-    archives = read_archive_folder(spark, folder)
+    listing = store.walk_tree(spark, folder).select(F.col("object_key").alias("url"))
+    archives = store.attach_content(listing, folder, "url", "body")
     scan = materialize(arch.scan_archives(archives, digest=True), "scan")
     files = writes.readable_files(scan, prefix)
     safe = files.where(~F.col("unsafe")).drop("unsafe")
-    runs = archives.select("url")
-    winners = writes.last_writes(runs, safe, order=("url",))
+    winners = materialize(writes.last_writes(listing, safe, order=("url",)), "winners")
     existing = store.store_keys(spark, store_root)
     decided = materialize(resolve_clashes(winners, existing), "decisions")
     picks = (
@@ -219,7 +222,8 @@ def land_stored_archives(
         .groupBy("url")
         .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
     )
-    written = materialize(store.land_members(archives.join(broadcast_if_small(picks), "url"), store_root), "writes")
+    assignments = store.attach_content(picks, folder, "url", "body")
+    written = materialize(store.land_members(assignments, store_root), "writes")
     problems = arch.archive_errors(scan).select(
         F.lit(None).cast("long").alias("request_id"),
         "kind",

@@ -416,17 +416,22 @@ def _digest_files(root: str):
     return run
 
 
-def _spread(spark: SparkSession) -> int:
-    """Partitions for hash-spreading folders or files over the cluster's cores."""
-    return spark.sparkContext.defaultParallelism
+def _spread(spark: SparkSession, rows: int) -> int:
+    """Partitions for hash-spreading ``rows`` folders or files over the cores.
+
+    An explicit count keeps adaptive execution from coalescing a few rows of
+    heavy per-row work (a folder listing, a file digest) into one task.
+    """
+    return max(1, min(rows, spark.sparkContext.defaultParallelism))
 
 
 def walk_tree(spark: SparkSession, root: str, split_levels: int = SPLIT_LEVELS) -> DataFrame:
-    """Every object of a store with its size, listed in parallel in one job.
+    """Every object of a store with its size, listed in parallel.
 
     The first ``split_levels`` levels are listed one folder at a time, each
-    level's folders hash-spread over tasks with an explicit partition count;
-    every folder below is then listed whole by one task.  A top-level folder
+    level's folders hash-spread over as many tasks as there are folders (up
+    to the cluster's cores); every folder below is then listed whole by one
+    task.  A top-level folder
     holding most of the store (``raw-data/``) is thereby split by its
     subfolders; only one flat folder stays with one task, as a single prefix
     listing cannot be split.  The result is stored once under the
@@ -439,11 +444,17 @@ def walk_tree(spark: SparkSession, root: str, split_levels: int = SPLIT_LEVELS)
     schema = "path string, is_dir boolean, size_bytes long"
     frontier = spark.createDataFrame([("",)], "dir string")
     levels = []
+    count = 1
     for _ in range(split_levels):
         listed = frontier.mapInArrow(_list_level(root, False), schema).persist()
         levels.append(listed)
-        frontier = listed.where(F.col("is_dir")).select(F.col("path").alias("dir")).repartition(_spread(spark), "dir")
-    levels.append(frontier.mapInArrow(_list_level(root, True), schema))
+        folders = listed.where(F.col("is_dir")).select(F.col("path").alias("dir"))
+        count = folders.count()
+        if not count:
+            break
+        frontier = folders.repartition(_spread(spark, count), "dir")
+    if count:
+        levels.append(frontier.mapInArrow(_list_level(root, True), schema))
     files = levels[0].where(~F.col("is_dir"))
     for level in levels[1:]:
         files = files.unionByName(level.where(~F.col("is_dir")))
@@ -465,21 +476,46 @@ def list_objects(spark: SparkSession, root: str, *, digest: bool = False) -> Dat
     listing = walk_tree(spark, root)
     if not digest:
         return listing
-    spread = listing.repartition(_spread(spark), "object_key")
+    spread = listing.repartition(_spread(spark, listing.count()), "object_key")
     return spread.mapInArrow(_digest_files(root), "object_key string, size_bytes long, sha256 string")
 
 
+def _read_files(root: str, key_col: str, out_col: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(root)
+        for batch in batches:
+            contents = []
+            for key in batch.column(key_col).to_pylist():
+                with fs.open_input_stream(f"{base}/{key}") as src:
+                    contents.append(src.read())
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array(contents, pa.binary())],
+                names=list(batch.schema.names) + [out_col],
+            )
+
+    return run
+
+
+def attach_content(listed: DataFrame, root: str, key_col: str = "object_key", out_col: str = "content") -> DataFrame:
+    """Add each listed object's bytes as ``out_col``; rows are hash-spread by key.
+
+    ``listed`` holds keys of ``root`` (for example from :func:`walk_tree`,
+    filtered or joined first so only the objects needed are read).
+    """
+    ship_package(listed.sparkSession)
+    spark = listed.sparkSession
+    schema = listed.schema.simpleString()[len("struct<") : -1]
+    spread = listed.repartition(_spread(spark, listed.count()), key_col)
+    return spread.mapInArrow(_read_files(root, key_col, out_col), f"{schema},{out_col}:binary")
+
+
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every object of a folder with its bytes: object_key, size_bytes, content.
 
     Unlike Spark's ``binaryFile`` source this keeps empty files and names
     starting with '.' or '_'.  Raises FileNotFoundError for a missing root.
     """
-    require_root(root)
-    register(spark)
-    return (
-        spark.read.format("landfall_objects").option("content", "true").load(root).drop("sha256")
-    )
+    return attach_content(walk_tree(spark, root), root)
 
 
 def store_keys(spark: SparkSession, root: str) -> DataFrame:
