@@ -9,25 +9,42 @@ from pyspark.sql import functions as F
 DEFAULT_SALT_BUCKETS = 16
 
 
+#: Rows of the many side that one salt of a hot key should receive.
+DEFAULT_ROWS_PER_SALT = 100_000
+
+
 def salted_expand(
     many: DataFrame,
     few: DataFrame,
     key: str,
     row_id: str,
     buckets: int = DEFAULT_SALT_BUCKETS,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner equi-join where ``many`` may hold a third of its rows on one key.
 
     ``few`` has a handful of rows per key (for example the members of one
     archive) and ``many`` has one row per ``row_id`` (for example requests,
-    one url of which may be named by a large share of them).  Each row of
-    ``many`` goes to one of ``buckets`` salts by a hash of ``row_id`` and the
-    rows of ``few`` are copied to every salt, so a hot key is spread over
-    ``buckets`` tasks instead of one.  The result is the plain inner join.
+    one url of which may be named by a large share of them).  Rows per key
+    of ``many`` are counted first (a partial aggregate, so a hot key costs
+    one row per task); a key gets ``ceil(rows / rows_per_salt)`` salts, at
+    most ``buckets``.  Its rows of ``many`` spread over those salts by a hash
+    of ``row_id`` and its rows of ``few`` are copied to each, so a hot key
+    is split over several tasks while a cold key is not copied at all.  The
+    per-key salt counts are broadcast after a size check.  The result is the
+    plain inner join.
     """
-    salted_many = many.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(buckets)).cast("int"))
-    salted_few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_many.join(salted_few, [key, "_salt"], "inner").drop("_salt")
+    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    salts = counts.select(
+        key,
+        F.least(F.lit(buckets), F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_salt))))
+        .cast("int")
+        .alias("_salts"),
+    )
+    salts = broadcast_if_small(salts)
+    salted_many = many.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(row_id), F.col("_salts")).cast("int"))
+    salted_few = few.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted_many.drop("_salts").join(salted_few.drop("_salts"), [key, "_salt"], "inner").drop("_salt")
 
 
 #: Largest number of rows :func:`broadcast_if_small` will broadcast.
