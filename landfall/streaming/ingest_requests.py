@@ -10,15 +10,20 @@ a later request, and the store converges to the batch result.  Where keys
 clash as file and folder, the key that reached the store first stays.
 
 The ledger is one parquet delta per micro-batch, written after the batch's
-objects and keyed by batch id, so a batch replayed after a restart reads
-the same ledger, makes the same decisions, rewrites the same bytes and
-replaces its own delta: nothing is skipped or repeated.
+objects and keyed by batch id, plus a full snapshot every
+:data:`COMPACT_EVERY` batches; a batch reads the latest snapshot before it
+and the deltas after that snapshot, so the ledger read stays bounded as the
+stream runs.  A batch replayed after a restart reads the same ledger, makes
+the same decisions, rewrites the same bytes and replaces its own delta and
+snapshot: nothing is skipped or repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow.fs as pafs
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +39,47 @@ from landfall.sources import store
 WebLoader = Callable[[SparkSession], object]
 
 
-def _ledger_before(spark: SparkSession, ledger: str, batch_id: int, order_type) -> DataFrame:
-    empty = spark.createDataFrame([], f"object_key string, write_order {order_type.simpleString()}")
+#: A full ledger snapshot is written after every this many micro-batches.
+COMPACT_EVERY = 16
+
+
+def _snapshot_ids(ledger: str) -> list[int]:
+    """Batch ids of the full ledger snapshots (folder names only)."""
+    fs, base = store.filesystem(f"{ledger.rstrip('/')}/full")
+    if fs.get_file_info(base).type != pafs.FileType.Directory:
+        return []
+    ids = []
+    for info in fs.get_file_info(pafs.FileSelector(base, recursive=False)):
+        name = info.path.rsplit("/", 1)[-1]
+        if info.type == pafs.FileType.Directory and name.startswith("batch="):
+            ids.append(int(name[len("batch=") :]))
+    return ids
+
+
+def _read_part(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        deltas = spark.read.option("basePath", ledger).parquet(ledger)
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
     except Exception:
-        return empty
-    if "batch" not in deltas.columns:
-        return empty
-    return (
-        deltas.where(F.col("batch") < batch_id)
-        .groupBy("object_key")
-        .agg(F.max("write_order").alias("write_order"))
-    )
+        return None
+
+
+def _ledger_before(spark: SparkSession, ledger: str, batch_id: int, order_type) -> DataFrame:
+    """The write order each key holds after every batch before ``batch_id``."""
+    columns = f"object_key string, write_order {order_type.simpleString()}"
+    snapshots = [i for i in _snapshot_ids(ledger) if i < batch_id]
+    since = max(snapshots) if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.schema(columns).parquet(f"{ledger}/full/batch={since}"))
+    deltas = _read_part(spark, f"{ledger}/delta", f"{columns}, batch int")
+    if deltas is not None:
+        parts.append(deltas.where((F.col("batch") > since) & (F.col("batch") < batch_id)).drop("batch"))
+    if not parts:
+        return spark.createDataFrame([], columns)
+    held = parts[0]
+    for part in parts[1:]:
+        held = held.unionByName(part)
+    return held.groupBy("object_key").agg(F.max("write_order").alias("write_order"))
 
 
 def land_batch(
@@ -74,7 +107,10 @@ def land_batch(
     delta = written.where(F.col("status") == "written").join(
         decided.select("url", "member_index", "object_key", "write_order"), ["url", "member_index", "object_key"]
     )
-    delta.select("object_key", "write_order").write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
+    delta.select("object_key", "write_order").write.mode("overwrite").parquet(f"{ledger}/delta/batch={batch_id}")
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        snapshot = _ledger_before(spark, ledger, batch_id + 1, order_type)
+        snapshot.write.mode("overwrite").parquet(f"{ledger}/full/batch={batch_id}")
 
 
 def run_stream_ingest(

@@ -112,3 +112,27 @@ def test_late_requests_never_overwrite_later_ones(spark, scratch):
     again = {r.object_key: r.sha256 for r in si.stream_ingest_requests(spark, src, lambda s: web, root, state).collect()}
     assert again == got
     assert store.list_objects(spark, root).count() == 3
+
+
+def test_ledger_snapshots_keep_the_same_result(spark, scratch, monkeypatch):
+    monkeypatch.setattr(si, "COMPACT_EVERY", 2)
+    src = os.path.join(scratch, "requests")
+    os.makedirs(src)
+    # Five batches, newest first, so every later batch is late.
+    rows = [(50 - i, f"http://w.test/r{3 - i % 3}.zip", 50 - i) for i in range(5)]
+    for i, row in enumerate(rows):
+        requests_file(src, f"{i}.parquet", [row], 3_000_000 + 100 * i)
+    web = spark.createDataFrame(
+        [(u, 200, b, None) for u, b in WEB.items()], "url string, status_code int, body binary, failure string"
+    )
+    root = os.path.join(scratch, "store")
+    state = os.path.join(scratch, "state")
+    got = {r.object_key: r.sha256 for r in si.stream_ingest_requests(spark, src, lambda s: web, root, state).collect()}
+    assert os.path.isdir(os.path.join(state, "ledger", "full"))
+    batch_root = os.path.join(scratch, "batch")
+    batch = {
+        r.object_key: r.sha256
+        for r in ingest.ingest_archives(spark.read.parquet(src), web, batch_root).listing.collect()
+    }
+    assert got == batch
+    assert got["raw-data/enc.csv"] == hashlib.sha256(b"release 3").hexdigest()
