@@ -88,7 +88,6 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
     """
     spark = landing.manifest.sparkSession
     landing.durable = True
-    landing.fetched = materialize(landing.fetched, "fetched")
     if strict:
         _check_fetches(landing)
     store.ensure_root(store_root)

@@ -27,7 +27,8 @@ PATIENT_DATA = "patient-data"
 
 
 def _landing(spark: SparkSession, tables: str) -> Landing:
-    return Landing(read_table(spark, tables, "fetch_requests"), read_table(spark, tables, "remote_files"))
+    """A landing of the manifest whose fetches and archive scan are stored once."""
+    return Landing(read_table(spark, tables, "fetch_requests"), read_table(spark, tables, "remote_files"), durable=True)
 
 
 def _served_archives(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,7 +219,7 @@ def source_landing_summary(spark: SparkSession, tables: str) -> DataFrame:
     re-requesting the same release shows it in its byte count.
     """
     manifest = read_table(spark, tables, "fetch_requests")
-    landing = Landing(manifest, read_table(spark, tables, "remote_files"))
+    landing = Landing(manifest, read_table(spark, tables, "remote_files"), durable=True)
     feeds = distinct_requests(manifest.select("request_id", "source_name", "trigger"))
     outcomes = landing.request_outcomes().join(feeds, "request_id")
     summary = outcomes.groupBy("source_name", "trigger").agg(
@@ -258,7 +259,7 @@ def failed_url_history(spark: SparkSession, tables: str) -> DataFrame:
     request; one partial aggregate per task collapses a hot url.
     """
     manifest = read_table(spark, tables, "fetch_requests")
-    landing = Landing(manifest, read_table(spark, tables, "remote_files"))
+    landing = Landing(manifest, read_table(spark, tables, "remote_files"), durable=True)
     triggers = distinct_requests(manifest.select("request_id", "trigger"))
     failed = (
         landing.fetched.where(~F.col("accepted") & ~is_blank("url"))

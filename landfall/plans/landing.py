@@ -31,8 +31,10 @@ class Landing:
     ``manifest`` needs request_id, url and requested_at; repeated rows of a
     request are copies.  ``web`` is a response table or a transport (see
     :mod:`landfall.operators.fetch`).  With ``durable=True`` the fetched
-    responses (transport only) and the archive scan are computed once and
-    stored under the checkpoint folder, and the small sides of joins that
+    responses (transport only), the per-request fetch results and the
+    archive scan are computed once and stored under the checkpoint folder,
+    so reports that use them in several branches never decompress an
+    archive twice, and the small sides of joins that
     would move archive bodies are broadcast after a size check.
     """
 
@@ -66,7 +68,8 @@ class Landing:
     @cached_property
     def fetched(self) -> DataFrame:
         """Per request: request_id, url, requested_at, status_code, accepted."""
-        return fetch.fetch_status(self.requests, self.responses)
+        fetched = fetch.fetch_status(self.requests, self.responses)
+        return materialize(fetched, "fetched") if self.durable else fetched
 
     @cached_property
     def accepted(self) -> DataFrame:
