@@ -21,7 +21,7 @@ from landfall.operators import fetch, writes
 from landfall.operators.joins import broadcast_if_small
 from landfall.operators.keys import resolve_clashes
 from landfall.plans.landing import Landing
-from landfall.session import materialize
+from landfall.session import materialize, require_checkpoint_dir
 from landfall.sources import store
 
 ERROR_COLUMNS = ("request_id", "stage", "status_code", "member_index", "member_name")
@@ -87,6 +87,7 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
     already in the store is skipped.  Nothing is deleted.
     """
     spark = landing.manifest.sparkSession
+    require_checkpoint_dir(spark)
     landing.durable = True
     if strict:
         _check_fetches(landing)

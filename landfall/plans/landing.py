@@ -19,7 +19,7 @@ from landfall.operators import archives as arch
 from landfall.operators import fetch, writes
 from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, broadcast_if_small, salted_expand
 from landfall.operators.requests import distinct_requests
-from landfall.session import materialize
+from landfall.session import checkpoint_dir, materialize
 
 #: Outcome of a request, in the order a run decides it.
 OUTCOMES = ("invalid_url", "transport_failure", "rejected", "bad_archive", "landed")
@@ -55,6 +55,14 @@ class Landing:
         self.durable = durable
         self.broadcast_rows = broadcast_rows
 
+    def _stores(self) -> bool:
+        """Whether stages are stored: asked for, and a checkpoint folder is set.
+
+        A report run in a session without a checkpoint folder still works; it
+        recomputes instead.  Writing runs check for the folder themselves.
+        """
+        return self.durable and checkpoint_dir(self.manifest.sparkSession) is not None
+
     @cached_property
     def requests(self) -> DataFrame:
         """One row per request: request_id, url, requested_at."""
@@ -69,7 +77,7 @@ class Landing:
     def fetched(self) -> DataFrame:
         """Per request: request_id, url, requested_at, status_code, accepted."""
         fetched = fetch.fetch_status(self.requests, self.responses)
-        return materialize(fetched, "fetched") if self.durable else fetched
+        return materialize(fetched, "fetched") if self._stores() else fetched
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -90,7 +98,7 @@ class Landing:
     def scan(self) -> DataFrame:
         """Archive and entry rows of every accepted archive (digested)."""
         scan = arch.scan_archives(self.archives, digest=True)
-        return materialize(scan, "scan") if self.durable else scan
+        return materialize(scan, "scan") if self._stores() else scan
 
     @cached_property
     def files(self) -> DataFrame:
