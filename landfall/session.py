@@ -2,8 +2,9 @@
 
 landfall never invents a machine-local scratch folder.  Intermediate tables
 and lineage cuts go under the checkpoint folder that the cluster names in
-``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``), which must be
-on shared storage in a real deployment.
+``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``), or under the
+warehouse where none is named.  Either must be on storage that the driver and
+all executors share.
 """
 
 from __future__ import annotations
@@ -34,30 +35,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
 
-
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; raise when the session names none."""
-    current = checkpoint_dir(spark)
-    if not current:
-        raise RuntimeError(
-            "landfall needs a shared checkpoint folder: set spark.checkpoint.dir "
-            "or call SparkContext.setCheckpointDir before running a landing job"
-        )
-    return current
+    The session's checkpoint folder, or, where it names none, a folder in the
+    warehouse, which the driver and all executors share as well.
+    """
+    named = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/landfall-work"
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for this run under the shared checkpoint folder."""
-    base = require_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/landfall/{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/landfall/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
