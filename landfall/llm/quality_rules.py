@@ -152,13 +152,15 @@ def rejected_by(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column
 
 
 def order_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 2000
+    docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 1000
 ) -> list[Rule]:
     """The rules by rejections per second, measured on ``sample_rows`` documents.
 
-    Reading the sample without any rule is timed first and subtracted.
+    ``take`` reads only as many partitions as the sample needs.  Reading the
+    sample without any rule is timed first and subtracted.
     """
-    sample = docs.select(text).limit(sample_rows).cache()
+    texts = docs.select(text)
+    sample = docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema).cache()
 
     def seconds(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
