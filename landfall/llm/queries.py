@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import decontamination, mixing, quality_rules, sharding, simhash
+from landfall.llm import (
+    decontamination,
+    language,
+    mixing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    spans,
+    warc,
+)
+from landfall.session import work_dir
 from landfall.sources.tables import read_table
 
 #: Weights that the sources take in turn.
@@ -74,3 +89,60 @@ def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _held_out(key: str = "doc_id"):
+    """Whether a document is kept from training."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(3)) == 1
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from the two thirds that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    chain = language.fit_languages(docs.where(~_held_out()))
+    found = language.with_language(docs.select("doc_id", "text"), chain)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """Counts by kind and digests of the spans that patterns and the tagger found."""
+    base = F.filter("spans", lambda s: s["kind"] != spans.OTHER)
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    return found.select(
+        "doc_id", *counts, F.sha2(spans.digest(base), 256).alias("base_sha256"), spans.digest(F.col("spans")).alias("spans")
+    )
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets in each document."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return _span_report(spans.with_spans(docs, secret_scan.fit_secrets(docs)), secret_scan.FINDERS)
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return _span_report(spans.with_spans(docs, personal_data.fit_personal_data(docs)), personal_data.FINDERS)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality score of each document, learned from the labels that are not held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    machine = quality_model.fit_quality(docs, read_table(spark, sf_dir, "labels").where(~_held_out()))
+    scored = quality_model.with_quality(docs, machine)
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the archives of all pages hold for each page, read back from them."""
+    folder = work_dir(spark, "warc")
+    records = warc.read_archives(warc.write_archives(read_table(spark, sf_dir, "pages"), folder), folder)
+
+    def page(column: str):
+        return F.expr(f"try_cast(substring_index({column}, ':', -1) AS long)")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )

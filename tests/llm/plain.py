@@ -91,3 +91,45 @@ def targets(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def _code_points(kind, pattern, text, holds=lambda m: True, flags=0):
+    return [(kind, *m.span()) for m in re.finditer(pattern, text, flags) if holds(m)]
+
+
+def _digits(m):
+    return re.sub(r"[^0-9]", "", m[0])
+
+
+def _luhn(digits):
+    total = 0
+    for i, c in enumerate(reversed(digits)):
+        d = int(c) * (1 + i % 2)
+        total += d - 9 if d > 9 else d
+    return total % 10 == 0
+
+
+def personal_data(text):
+    text = text or ""
+    found = _code_points("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
+    found += _code_points(
+        "ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text, lambda m: all(int(p) <= 255 for p in m[0].split("."))
+    )
+    found += _code_points(
+        "card", r"[0-9]([\x20-]?[0-9])+", text, lambda m: 14 <= len(_digits(m)) <= 19 and _luhn(_digits(m))
+    )
+    found += _code_points("phone", r"\+[0-9][\x20().0-9-]+[0-9]", text, lambda m: 10 <= len(_digits(m)) <= 15)
+    return sorted(found, key=lambda s: s[1])
+
+
+def secrets(text):
+    text = text or ""
+    assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = _code_points("assign", assigned, text, lambda m: len(m[2]) >= 12, re.A | re.I)
+    found += _code_points("access", r"AKIA[A-Z0-9]+", text, lambda m: len(m[0]) >= 18)
+    found += _code_points("hex", r"[0-9a-f]+", text, lambda m: len(m[0]) >= 16)
+    return sorted(found, key=lambda s: s[1])
+
+
+def span_text(spans):
+    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
