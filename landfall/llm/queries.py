@@ -36,16 +36,16 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard and slot of each document, and its shard after one is added."""
-    sharded = sharding.assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
     text = F.coalesce("text", F.lit(""))
-    return sharded.select(
+    # Sizes and checksums are taken first, so that no text is shuffled.
+    docs = read_table(spark, sf_dir, "documents").select(
         "doc_id",
+        "text",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"),
-        "shard",
-        "slot",
-        "grown_shard",
+    )
+    return sharding.assign_shards(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
 
 
