@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.text import word_count
+from landfall.session import materialize
 
 #: Relative width of a size class: each doubling of the size is split in eight.
 CLASSES_PER_DOUBLING = 8
@@ -91,7 +92,9 @@ def mix_sources(
     place = ["_source", "_class", "_group"]
     # A null source is joined as a value of its own: '' for null, '=' before a name.
     sized = sized.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")))
-    counts = sized.groupBy(*place).agg(F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_words"))
+    counts = materialize(
+        sized.groupBy(*place).agg(F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_words")), "group-sizes"
+    )
     totals = counts.groupBy("_source").agg(F.sum("_words").alias("source_size"))
     named = totals.withColumn("source", F.when(F.col("_source") != "", F.expr("substr(_source, 2)")))
     targets = source_targets(named.select("source", "source_size"), weights, share, most_copies).select(

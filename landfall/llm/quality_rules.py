@@ -120,13 +120,13 @@ RULES = (
 
 
 class _Lazy(Mapping):
-    """Measures of a text column, built when a rule asks for them."""
+    """Measures of a text and its words, built when a rule asks for them."""
 
-    def __init__(self, text: Column):
-        self.text = text
+    def __init__(self, text: Column, found: Column):
+        self.text, self.found = text, found
 
     def __getitem__(self, name: str) -> Column:
-        return MEASURES[name](self.text, words(self.text))
+        return MEASURES[name](self.text, self.found)
 
     def __iter__(self):
         return iter(MEASURES)
@@ -151,6 +151,11 @@ def rejected_by(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column
     return verdict
 
 
+def _rejected_text(rules: Sequence[Rule], text: str) -> Column:
+    """:func:`rejected_by` for a text column, its words split once for all rules."""
+    return let(words(F.col(text)), lambda found: rejected_by(rules, _Lazy(F.col(text), found)))
+
+
 def order_rules(
     docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 1000
 ) -> list[Rule]:
@@ -172,7 +177,7 @@ def order_rules(
         idle, _ = seconds(F.length(text) < 0)
         rates = {}
         for rule in rules:
-            took, rejected = seconds(rule.rejects(_Lazy(F.col(text))))
+            took, rejected = seconds(_rejected_text([rule], text).isNotNull())
             rates[rule.name] = rejected / max(took - idle, 0.001)
     finally:
         sample.unpersist()
@@ -182,7 +187,7 @@ def order_rules(
 def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The documents that every rule lets pass, with the rules in their best order."""
     ordered = order_rules(docs, rules, text)
-    return docs.filter(rejected_by(ordered, _Lazy(F.col(text))).isNull())
+    return docs.filter(_rejected_text(ordered, text).isNull())
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
@@ -91,7 +91,7 @@ def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _held_out(key: str = "doc_id"):
+def _held_out(key: str = "doc_id") -> Column:
     """Whether a document is kept from training."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(3)) == 1
 
@@ -107,9 +107,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
     """Counts by kind and digests of the spans that patterns and the tagger found."""
     base = F.filter("spans", lambda s: s["kind"] != spans.OTHER)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts, F.sha2(spans.digest(base), 256).alias("base_sha256"), spans.digest(F.col("spans")).alias("spans")
+        "doc_id", *map(count, kinds), F.sha2(spans.digest(base), 256).alias("base_sha256"), spans.digest(F.col("spans")).alias("spans")
     )
 
 
@@ -140,7 +143,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_dir(spark, "warc")
     records = warc.read_archives(warc.write_archives(read_table(spark, sf_dir, "pages"), folder), folder)
 
-    def page(column: str):
+    def page(column: str) -> Column:
         return F.expr(f"try_cast(substring_index({column}, ':', -1) AS long)")
 
     return records.select(
