@@ -224,6 +224,42 @@ def count_archive_members(scan: DataFrame) -> DataFrame:
     )
 
 
+def compression_report(archives: DataFrame, *, id_col: str = "url", body_col: str = "body") -> DataFrame:
+    """Entries of each readable archive by compression method, to size the work of unpacking.
+
+    Sizes are those that the central directory states; nothing is decompressed.
+    Columns: url, method, entry_count, stored_bytes, expanded_bytes.
+    """
+    ship_package(archives.sparkSession)
+    schema = "url string, method int, stored_bytes long, expanded_bytes long"
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for url, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                try:
+                    entries = zipread.open_archive(body.as_py()).infolist()
+                except zipread.ArchiveError:
+                    continue
+                columns = [[url] * len(entries), *zip(*((e.compress_type, e.compress_size, e.file_size) for e in entries), strict=True)]
+                if entries:
+                    types = (pa.string(), pa.int32(), pa.int64(), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                        ["url", "method", "stored_bytes", "expanded_bytes"],
+                    )
+
+    return (
+        _archive_input(archives, id_col, body_col)
+        .mapInArrow(sizes, schema)
+        .groupBy("url", "method")
+        .agg(
+            F.count(F.lit(1)).alias("entry_count"),
+            F.sum("stored_bytes").alias("stored_bytes"),
+            F.sum("expanded_bytes").alias("expanded_bytes"),
+        )
+    )
+
+
 def member_digests(scan: DataFrame) -> DataFrame:
     """File entries of a digested scan with readability, size and SHA-256."""
     return entry_rows(scan).where(~F.col("is_folder")).select(

@@ -30,6 +30,11 @@ _RESPONSE_ARROW = pa.schema(
     [("url", pa.string()), ("status_code", pa.int32()), ("body", pa.binary()), ("failure", pa.string())]
 )
 
+#: Bodies that a task holds before it passes them on.
+OUTPUT_BYTES = 16 << 20
+#: Urls that one task fetches, at most about twice as many.
+URLS_PER_TASK = 200
+
 #: The only status that counts as a successful download.
 ACCEPTED_STATUS = 200
 
@@ -56,7 +61,7 @@ def http_transport(timeout: float = 60.0) -> Transport:
 def _transport_partition(transport: Transport):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"url": [], "status_code": [], "body": [], "failure": []}
+            out, held = {name: [] for name in _RESPONSE_ARROW.names}, 0
             for url in batch.column("url").to_pylist():
                 try:
                     status, body, failure = transport(url)
@@ -66,6 +71,10 @@ def _transport_partition(transport: Transport):
                 out["status_code"].append(status)
                 out["body"].append(body if status is not None else None)
                 out["failure"].append(failure if status is None else None)
+                held += len(body or b"")
+                if held >= OUTPUT_BYTES:
+                    yield pa.RecordBatch.from_pydict(out, schema=_RESPONSE_ARROW)
+                    out, held = {name: [] for name in _RESPONSE_ARROW.names}, 0
             yield pa.RecordBatch.from_pydict(out, schema=_RESPONSE_ARROW)
 
     return fetch
@@ -80,14 +89,17 @@ def responses(requests: DataFrame, web: DataFrame | Transport) -> DataFrame:
     """One response per distinct usable url that the requests name.
 
     With a response table the table itself is the answer (matched later by a
-    join).  With a transport the distinct urls are fetched on executors,
-    once, and the result is checkpointed so no later action fetches again.
+    join).  With a transport the distinct urls are spread over many tasks and
+    fetched once, and the result is stored so no later action fetches again.
     """
     if isinstance(web, DataFrame):
         return web.select("url", F.col("status_code").cast("int").alias("status_code"), "body", "failure")
     ship_package(requests.sparkSession)
-    urls = requests.select(request_key("url").alias("url")).where(F.col("url").isNotNull()).distinct()
-    return materialize(urls.mapInArrow(_transport_partition(web), RESPONSE_SCHEMA))
+    urls = materialize(
+        requests.select(request_key("url").alias("url")).where(F.col("url").isNotNull()).distinct(), "urls"
+    )
+    tasks = max(requests.sparkSession.sparkContext.defaultParallelism, urls.count() // URLS_PER_TASK)
+    return materialize(urls.repartition(tasks).mapInArrow(_transport_partition(web), RESPONSE_SCHEMA))
 
 
 def response_digests(resp: DataFrame) -> DataFrame:

@@ -1,25 +1,18 @@
-"""Join helpers for skewed keys."""
+"""Join helpers for skewed keys and for sides of unknown size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Tasks a single hot key is spread over in a salted expansion.
-DEFAULT_SALT_BUCKETS = 16
-
+from landfall.session import materialize
 
 #: Rows of the many side that one salt of a hot key should receive.
 DEFAULT_ROWS_PER_SALT = 100_000
 
 
 def salted_expand(
-    many: DataFrame,
-    few: DataFrame,
-    key: str,
-    row_id: str,
-    buckets: int = DEFAULT_SALT_BUCKETS,
-    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
+    many: DataFrame, few: DataFrame, key: str, row_id: str, rows_per_salt: int = DEFAULT_ROWS_PER_SALT
 ) -> DataFrame:
     """Inner equi-join where ``many`` may hold a third of its rows on one key.
 
@@ -27,37 +20,24 @@ def salted_expand(
     archive) and ``many`` has one row per ``row_id`` (for example requests,
     one url of which may be named by a large share of them).  Rows per key
     of ``many`` are counted first (a partial aggregate, so a hot key costs
-    one row per task); a key gets ``ceil(rows / rows_per_salt)`` salts, at
-    most ``buckets``.  Its rows of ``many`` spread over those salts by a hash
-    of ``row_id`` and its rows of ``few`` are copied to each, so a hot key
-    is split over several tasks while a cold key is not copied at all.  The
-    per-key salt counts are broadcast after a size check.  The result is the
-    plain inner join.
+    one row per task); a key gets ``ceil(rows / rows_per_salt)`` salts.  Its
+    rows of ``many`` spread over those salts by a hash of ``row_id`` and its
+    rows of ``few`` are copied to each.  Only keys with more than one salt are
+    broadcast, fewer than ``rows / rows_per_salt``; no join moves the rows of a
+    hot key to one task.  The result is the plain inner join.
     """
-    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    salts = counts.select(
-        key,
-        F.least(F.lit(buckets), F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_salt))))
-        .cast("int")
-        .alias("_salts"),
-    )
-    salts = broadcast_if_small(salts)
-    salted_many = many.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(row_id), F.col("_salts")).cast("int"))
-    salted_few = few.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    hot = F.broadcast(counts.select(key, F.ceil(F.col("_rows") / F.lit(rows_per_salt)).cast("int").alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_many = many.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts).cast("int"))
+    salted_few = few.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_many.drop("_salts").join(salted_few.drop("_salts"), [key, "_salt"], "inner").drop("_salt")
 
 
-#: Largest number of rows :func:`broadcast_if_small` will broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def stored_side(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table, so that Spark knows its bytes when it plans a join.
 
-    Counting costs one job over ``df``, which should be cheap (small or
-    already materialised).  Beyond the bound the plain DataFrame is
-    returned and the join shuffles both sides, with adaptive execution
-    splitting skewed partitions.
+    A side below Spark's broadcast threshold then spares the other side its
+    shuffle; a larger one is shuffled, and skewed partitions are split.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return materialize(df, "join-side")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import RAW_PREFIX, has_unsafe_segment, object_key, size_mib, write_order
-from landfall.operators.joins import DEFAULT_SALT_BUCKETS, salted_expand
+from landfall.operators.joins import salted_expand
 
 
 def readable_files(scan: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
@@ -157,7 +157,7 @@ def overwritten_keys(accepted: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def upload_log(accepted: DataFrame, files: DataFrame, buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+def upload_log(accepted: DataFrame, files: DataFrame) -> DataFrame:
     """One row per upload a run makes, later overwrites included.
 
     Requests sharing a url each upload its files, and a name repeated in
@@ -166,7 +166,7 @@ def upload_log(accepted: DataFrame, files: DataFrame, buckets: int = DEFAULT_SAL
     """
     reqs = accepted.select("request_id", "url")
     per_file = files.select("url", "member_index", "member_name", "object_key", "size_bytes")
-    return salted_expand(reqs, per_file, "url", "request_id", buckets).select(
+    return salted_expand(reqs, per_file, "url", "request_id").select(
         "request_id",
         "member_index",
         "member_name",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import RAW_PREFIX, size_mib
 from landfall.operators import archives as arch
 from landfall.operators import fetch, writes
-from landfall.operators.joins import broadcast_if_small
+from landfall.operators.joins import stored_side
 from landfall.operators.keys import resolve_clashes
 from landfall.plans.landing import Landing
 from landfall.session import materialize
@@ -56,7 +56,7 @@ def store_listing(spark: SparkSession, root: str) -> DataFrame:
 def _check_fetches(landing: Landing) -> None:
     failed = (
         landing.fetched.where(~F.col("accepted"))
-        .select("request_id", "url", "status_code")
+        .select("request_id", "status_code")
         .orderBy("request_id")
         .limit(1)
         .collect()
@@ -64,7 +64,7 @@ def _check_fetches(landing: Landing) -> None:
     if failed:
         row = failed[0]
         raise LandingError(
-            f"request {row['request_id']} failed (url {row['url']!r}, status {row['status_code']}); nothing was written"
+            f"request {row['request_id']} failed with status {row['status_code']}; nothing was written"
         )
 
 
@@ -72,8 +72,10 @@ def _check_archives(landing: Landing) -> None:
     broken = arch.archive_errors(landing.scan).orderBy("url", "member_index").limit(1).collect()
     if broken:
         row = broken[0]
-        where = "archive" if row["kind"] == "archive" else f"member {row['member_index']} {row['member_name']!r} of"
-        raise LandingError(f"unreadable {where} {row['url']}: {row['error']}")
+        where = "archive of" if row["kind"] == "archive" else f"member {row['member_index']} {row['member_name']!r} of"
+        # Links may be signed, so the message names a request and not its url.
+        request = landing.fetched.where(F.col("url") == row["url"]).agg(F.min("request_id")).first()[0]
+        raise LandingError(f"unreadable {where} request {request}: {row['error']}")
 
 
 def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingResult:
@@ -104,7 +106,7 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
         .groupBy("url")
         .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
     )
-    assignments = landing.archives.join(broadcast_if_small(picks, landing.broadcast_rows), "url")
+    assignments = landing.archives.join(stored_side(picks), "url")
     written = materialize(store.land_members(assignments, store_root), "writes")
     if strict:
         failed = written.where(F.col("status") != "written").limit(1).collect()

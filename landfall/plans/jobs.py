@@ -80,6 +80,11 @@ def list_archive_members(spark: SparkSession, tables: str) -> DataFrame:
     return arch.list_archive_members(_served_archives(spark, tables))
 
 
+def archive_compression_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Entries, stored and expanded bytes of every served archive by compression method."""
+    return arch.compression_report(_served_archives(spark, tables))
+
+
 def extract_members(spark: SparkSession, tables: str) -> DataFrame:
     """Every file entry decompressed and hashed; unreadable members marked."""
     return arch.extract_members(_served_archives(spark, tables)).select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import RAW_PREFIX, is_blank
 from landfall.operators import archives as arch
 from landfall.operators import fetch, writes
-from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS, broadcast_if_small, salted_expand
+from landfall.operators.joins import salted_expand, stored_side
 from landfall.operators.requests import distinct_requests
 from landfall.session import materialize
 
@@ -44,16 +44,12 @@ class Landing:
         web,
         *,
         prefix: str = RAW_PREFIX,
-        salt_buckets: int = DEFAULT_SALT_BUCKETS,
         durable: bool = False,
-        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
         self.manifest = manifest
         self.web = web
         self.prefix = prefix
-        self.salt_buckets = salt_buckets
         self.durable = durable
-        self.broadcast_rows = broadcast_rows
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -83,7 +79,7 @@ class Landing:
         The set of accepted urls is broadcast when its size is checked to be
         small, so archive bodies are read in place and never shuffled.
         """
-        urls = broadcast_if_small(self.accepted.select("url").distinct(), self.broadcast_rows)
+        urls = stored_side(self.accepted.select("url").distinct())
         return self.responses.where(fetch.is_accepted()).select("url", "body").join(urls, "url", "left_semi")
 
     @cached_property
@@ -162,7 +158,7 @@ class Landing:
 
     def upload_log(self) -> DataFrame:
         """Every upload the run makes, later overwrites included."""
-        return writes.upload_log(self.accepted, self.safe_files, self.salt_buckets)
+        return writes.upload_log(self.accepted, self.safe_files)
 
     def overwritten_keys(self) -> DataFrame:
         """Keys written more than once, and which write wins."""
@@ -204,7 +200,7 @@ class Landing:
         )
         per_url = bad_members.unionByName(unsafe)
         reqs = self.accepted.select("request_id", "url")
-        return salted_expand(reqs, per_url, "url", "request_id", self.salt_buckets).select(
+        return salted_expand(reqs, per_url, "url", "request_id").select(
             "request_id",
             "stage",
             F.lit(fetch.ACCEPTED_STATUS).alias("status_code"),

@@ -102,7 +102,8 @@ class _Putter:
         """Write one object; ``fill(out)`` writes the bytes and returns (size, sha).
 
         Returns (size, sha256, status, error) with status 'written', 'unsafe',
-        'clash' (the key would have to be a file and a folder at once) or
+        'clash' (the key would have to be a file and a folder at once),
+        'unnameable' (the file system cannot hold so long a name) or
         'unreadable' (``fill`` raised a MemberError).
         """
         reason = unsafe_key(key)
@@ -125,12 +126,23 @@ class _Putter:
                 self.fs.move(tmp, target)
                 moved = True
             except (OSError, pa.ArrowException) as exc:
+                if "File name too long" in str(exc):
+                    return None, None, "unnameable", zipread.describe(exc)
+                if not self._clashes(key):
+                    raise  # a refused or interrupted move: the task is repeated
                 return None, None, "clash", zipread.describe(exc)
             return size, sha, "written", None
         finally:
             if not moved and self.fs.get_file_info(tmp).type != pafs.FileType.NotFound:
                 self.fs.delete_file(tmp)
 
+    def _clashes(self, key: str) -> bool:
+        """Whether the key is a folder by now, or a folder above it is a file."""
+        parts = key.split("/")
+        above = ["/".join(parts[:k]) for k in range(1, len(parts))]
+        kinds = self.fs.get_file_info([f"{self.base}/{k}" for k in (*above, key)])
+        return kinds[-1].type == pafs.FileType.Directory or any(i.type == pafs.FileType.File for i in kinds[:-1])
+
 
 def _bytes_filler(data: bytes):
     def fill(out):
@@ -298,7 +310,8 @@ def _file_digest(fs: pafs.FileSystem, path: str) -> str:
 class _WriteSummary(WriterCommitMessage):
     def __init__(self, written: int, refused: list[tuple[str, str]]):
         self.written = written
-        self.refused = refused
+        self.refused = len(refused)
+        self.examples = refused[:1]
 
 
 class StoreWriteError(RuntimeError):
@@ -323,12 +336,13 @@ class _ObjectWriter(DataSourceWriter):
                 written += 1
             else:
                 refused.append((key, f"{status}: {error}"))
-        return _WriteSummary(written, refused[:100])
+        return _WriteSummary(written, refused)
 
     def commit(self, messages) -> None:
-        refused = [r for m in messages if m is not None for r in m.refused]
+        refused = sum(m.refused for m in messages if m is not None)
         if refused:
-            raise StoreWriteError(f"{len(refused)}+ objects refused, e.g. {refused[0][0]!r}: {refused[0][1]}")
+            key, reason = next(m.examples[0] for m in messages if m is not None and m.examples)
+            raise StoreWriteError(f"{refused} objects refused, e.g. {key!r}: {reason}")
 
 
 def _flag(options, name: str) -> bool:

@@ -12,11 +12,13 @@ example RocksDB).
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.inventory import zero_filled
 from landfall.functions.columns import size_mib
+from landfall.sources.store import filesystem
 
 
 def _reader(spark: SparkSession, folder: str, file_glob: str | None):
@@ -52,7 +54,8 @@ def run_container_totals(
     snapshot = f"{state_dir.rstrip('/')}/totals"
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot)
+        # A folder for each batch: readers see the last complete one, never one that is being replaced.
+        batch.write.mode("overwrite").parquet(f"{snapshot}/batch={batch_id}")
 
     query = (
         per_container.writeStream.outputMode("complete")
@@ -66,11 +69,16 @@ def run_container_totals(
 
 
 def current_totals(spark: SparkSession, snapshot: str, containers: DataFrame) -> DataFrame:
-    """One row per known container from the latest snapshot, zeros when unseen."""
-    try:
-        totals = spark.read.parquet(snapshot)
-    except Exception:
-        totals = spark.createDataFrame([], "container string, file_count long, total_bytes long")
+    """One row per known container from the latest complete snapshot, zeros when unseen.
+
+    Raises FileNotFoundError when there is no complete snapshot.
+    """
+    fs, base = filesystem(snapshot)
+    marks = [i.path.split("/")[-2] for i in fs.get_file_info(pafs.FileSelector(base, recursive=True)) if i.base_name == "_SUCCESS"]
+    if not marks:
+        raise FileNotFoundError(f"no complete snapshot in {snapshot}")
+    newest = max(marks, key=lambda name: int(name.removeprefix("batch=")))
+    totals = spark.read.parquet(f"{snapshot}/{newest}")
     per = totals.select(
         "container",
         "file_count",

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import RAW_PREFIX
-from landfall.operators.joins import broadcast_if_small
+from landfall.operators.joins import stored_side
 from landfall.operators.keys import resolve_clashes
 from landfall.operators.requests import REQUEST_FIELDS
 from landfall.plans.ingest import store_listing
@@ -57,10 +57,11 @@ def _snapshot_ids(ledger: str) -> list[int]:
 
 
 def _read_part(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except Exception:
+    """The table at ``path``, or None where nothing has been written; any other failure stops the batch."""
+    fs, base = store.filesystem(path)
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
         return None
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def _ledger_before(spark: SparkSession, ledger: str, batch_id: int, order_type) -> DataFrame:
@@ -102,7 +103,7 @@ def land_batch(
         .groupBy("url")
         .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
     )
-    assignments = landing.archives.join(broadcast_if_small(picks, landing.broadcast_rows), "url")
+    assignments = landing.archives.join(stored_side(picks), "url")
     written = materialize(store.land_members(assignments, store_root), "stream-writes")
     delta = written.where(F.col("status") == "written").join(
         decided.select("url", "member_index", "object_key", "write_order"), ["url", "member_index", "object_key"]

@@ -113,3 +113,23 @@ def test_skip_and_fail_modes(spark, archives):
 def test_drop_directories_keeps_index_gaps(spark, archives):
     files = arch.drop_directories(arch.list_archive_members(archives.where(F.col("url") == "good"))).collect()
     assert [r.member_index for r in sorted(files, key=lambda r: r.member_index)] == list(range(1, 10))
+
+
+def test_compression_report_states_directory_sizes(spark):
+    import io
+    import zipfile
+
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w") as z:
+        z.writestr("a", b"x" * 1000, zipfile.ZIP_STORED)
+        z.writestr("b", b"x" * 1000, zipfile.ZIP_DEFLATED)
+        z.writestr("f/", b"")
+    empty = io.BytesIO()
+    zipfile.ZipFile(empty, "w").close()
+    rows = [("u", held.getvalue()), ("none", empty.getvalue()), ("bad", b"no archive"), ("null", None)]
+    from landfall.operators.archives import compression_report
+
+    got = {(r.url, r.method): tuple(r)[2:] for r in compression_report(spark.createDataFrame(rows, "url string, body binary")).collect()}
+    with zipfile.ZipFile(held) as z:
+        stored = z.getinfo("b").compress_size
+    assert got == {("u", 0): (2, 1000, 1000), ("u", 8): (1, stored, 1000)}

@@ -66,3 +66,49 @@ def test_transport_fetches_each_url_once(spark):
     assert resp.count() == 3
     got = {r.request_id: (r.status_code, r.transport_error) for r in fetch.fetch_urls(reqs, resp).collect()}
     assert got == {1: (200, False), 2: (200, False), 3: (None, True), 4: (404, False), 5: (None, True)}
+
+
+def test_downloads_are_spread_and_each_url_is_fetched_once(spark, scratch):
+    from landfall.operators import fetch
+
+    def transport(url):
+        import os
+        import uuid
+
+        from pyspark import TaskContext
+
+        with open(os.path.join(scratch, uuid.uuid4().hex), "w") as out:
+            out.write(url)
+        return 200, str(TaskContext.get().partitionId()).encode(), None
+
+    requests = spark.range(5000).selectExpr("id as request_id", "concat('http://made-up.test/', id % 1000) as url")
+    got = fetch.responses(requests, transport)
+    assert got.count() == 1000 and got.select("body").distinct().count() >= 4
+    import os
+
+    fetched = [open(os.path.join(scratch, name)).read() for name in os.listdir(scratch)]
+    assert len(fetched) == len(set(fetched)) == 1000
+
+
+def test_http_transport_keeps_statuses_and_reports_failures(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    from landfall.operators.fetch import http_transport
+
+    class Answer(io.BytesIO):
+        status = 200
+
+    def urlopen(request, timeout):
+        if "missing" in request.full_url:
+            raise urllib.error.HTTPError(request.full_url, 404, "not found", {}, io.BytesIO(b"gone"))
+        if "slow" in request.full_url:
+            raise TimeoutError("timed out")
+        return Answer(b"body")
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    get = http_transport(timeout=1)
+    assert get("http://made-up.test/x") == (200, b"body", None)
+    assert get("http://made-up.test/missing") == (404, b"gone", None)
+    assert get("http://made-up.test/slow")[:2] == (None, None)

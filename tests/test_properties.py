@@ -63,6 +63,6 @@ def test_salted_expand_equals_plain_join(spark):
         F.col("id").alias("rid"), F.when(F.col("id") < 4000, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).alias("k")
     )
     few = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), ("none", 5)], "k string, v int")
-    got = sorted(tuple(r) for r in salted_expand(many, few, "k", "rid", buckets=8, rows_per_salt=500).select("rid", "k", "v").collect())
+    got = sorted(tuple(r) for r in salted_expand(many, few, "k", "rid", rows_per_salt=500).select("rid", "k", "v").collect())
     exp = sorted(tuple(r) for r in many.join(few, "k").select("rid", "k", "v").collect())
     assert got == exp and len(got) == 4000 * 2 + len([1 for i in range(4000, 5000) if i % 7 in (1, 2)])

@@ -108,3 +108,31 @@ def test_data_source_reader_matches_walk(spark, scratch):
     }
     assert read == listing(spark, root, digest=True)
     assert {r.object_key for r in store.walk_tree(spark, root, split_levels=1).collect()} == set(read)
+
+
+def test_only_real_clashes_are_reported_as_such(scratch, monkeypatch):
+    import pytest
+
+    from landfall.sources import store
+
+    putter = store._Putter(scratch)
+    fill = store._bytes_filler(b"x")
+    assert putter.put("a/b", fill)[2] == "written"
+    assert putter.put("a", fill)[2] == putter.put("a/b/c", fill)[2] == "clash"
+    assert putter.put("n" * 300, fill)[2] == "unnameable"
+
+    class Refusing:
+        """A file system whose moves fail."""
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def move(self, *_):
+            raise OSError("throttled")
+
+    putter.fs = Refusing(putter.fs)
+    with pytest.raises(OSError, match="throttled"):
+        putter.put("later", fill)
