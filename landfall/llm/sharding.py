@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 #: Jumps tried at once.  A chain is about ln(shards) long, so a second round is rare.
 STRIDE = 24
+RESULTS = ("shard", "slot", "grown_shard")
 #: Rows of a shard that one task numbers, about.
 ROWS_PER_GROUP = 50_000
 
@@ -83,5 +84,5 @@ def assign_shards(
         placed.withColumn("_rank", F.row_number().over(within))
         .join(offsets, ["shard", "_group"])
         .withColumn("slot", (F.col("_before") + F.col("_rank") - 1).cast("long"))
-        .drop("_order", "_group", "_before", "_rank")
+        .select(*[c for c in docs.columns if c not in RESULTS], *RESULTS)
     )
