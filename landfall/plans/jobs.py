@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import RAW_PREFIX, is_blank, size_mib
 from landfall.operators import archives as arch
 from landfall.operators import fetch, inventory, keys, writes
-from landfall.operators.requests import distinct_requests
+from landfall.operators.requests import distinct_requests, write_validated
 from landfall.operators.requests import validate_requests as validate
 from landfall.operators.upsert import upsert
 from landfall.plans.landing import Landing
-from landfall.session import work_dir
+from landfall.session import materialize, work_dir
 from landfall.sources.tables import read_table
 from landfall.streaming import container_totals as streaming_totals
 
@@ -45,8 +45,16 @@ def _served_scan(spark: SparkSession, tables: str, digest: bool) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per request with ``valid`` and ``reason`` for unusable urls."""
-    return validate(read_table(spark, tables, "fetch_requests"))
+    """Write the clean and the quarantine table of the manifest, and return both as one.
+
+    One row per request with ``valid`` and ``reason`` for unusable urls.
+    """
+    folder = work_dir(spark, "requests")
+    checked = materialize(validate(read_table(spark, tables, "fetch_requests")), "checked-requests")
+    write_validated(checked, f"{folder}/clean", f"{folder}/quarantine")
+    clean = spark.read.parquet(f"{folder}/clean").withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
+    quarantine = spark.read.parquet(f"{folder}/quarantine").withColumn("valid", F.lit(False))
+    return clean.unionByName(quarantine)
 
 
 def fetch_urls(spark: SparkSession, tables: str) -> DataFrame:
