@@ -31,12 +31,12 @@ def describe(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {text}" if text else type(exc).__name__
 
 
-def open_archive(body: bytes | None) -> zipfile.ZipFile:
-    """Open a body as ZIP, reading only its central directory."""
+def open_archive(body: bytes | BinaryIO | None) -> zipfile.ZipFile:
+    """Open a body or a seekable file as ZIP, reading only its central directory."""
     if body is None:
         raise ArchiveError("no body")
     try:
-        return zipfile.ZipFile(io.BytesIO(body))
+        return zipfile.ZipFile(io.BytesIO(body) if isinstance(body, bytes) else body)
     except Exception as exc:  # any failure to parse the directory
         raise ArchiveError(describe(exc)) from exc
 

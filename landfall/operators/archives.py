@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from landfall.functions import zipread
 from landfall.functions.columns import is_folder_name, size_mib
 from landfall.session import ship_package
+from landfall.sources.store import archive_bodies
 
 SCAN_SCHEMA = (
     "url string, entry_count int, archive_error string, member_index int, "
@@ -80,7 +81,7 @@ def _archive_input(archives: DataFrame, id_col: str, body_col: str) -> DataFrame
     return archives.select(F.col(id_col).cast("string").alias("url"), F.col(body_col).alias("body"))
 
 
-def _scan_partition(digest: bool, on_error: str):
+def _scan_partition(digest: bool, on_error: str, folder: str | None = None):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = {name: [] for name, _ in _SCAN_FIELDS}
 
@@ -95,10 +96,7 @@ def _scan_partition(digest: bool, on_error: str):
             return batch
 
         for batch in batches:
-            urls = batch.column("url").to_pylist()
-            bodies = batch.column("body")
-            for i, url in enumerate(urls):
-                body = bodies[i].as_py()
+            for url, body in archive_bodies(batch, folder):
                 try:
                     archive = zipread.open_archive(body)
                 except zipread.ArchiveError as exc:
@@ -111,15 +109,15 @@ def _scan_partition(digest: bool, on_error: str):
                     emit(url=url, entry_count=len(infos))
                     pending = []
                     for index, info, name in infos:
-                        folder = name.endswith("/")
+                        is_folder = name.endswith("/")
                         row = dict(
                             url=url,
                             entry_count=len(infos),
                             member_index=index,
                             member_name=name,
-                            is_folder=folder,
+                            is_folder=is_folder,
                         )
-                        if digest and not folder:
+                        if digest and not is_folder:
                             try:
                                 size, sha = zipread.digest_member(archive, info)
                                 row.update(readable=True, size_bytes=size, sha256=sha)
@@ -191,6 +189,12 @@ def scan_archives(
     )
 
 
+def scan_stored_archives(paths: DataFrame, folder: str) -> DataFrame:
+    """:func:`scan_archives` for archives at the paths ``url`` below ``folder``, opened in place."""
+    ship_package(paths.sparkSession)
+    return paths.select("url").mapInArrow(_scan_partition(True, "record", folder), SCAN_SCHEMA)
+
+
 def entry_rows(scan: DataFrame) -> DataFrame:
     """The entry rows of a scan (archive rows removed)."""
     return scan.where(F.col("member_index").isNotNull())

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import size_mib, top_folder
+from landfall.functions.columns import top_folder
 from landfall.operators.writes import totals
 
 
@@ -61,8 +61,3 @@ def prefix_totals(listing: DataFrame) -> DataFrame:
     return totals(objects, "size_bytes", "container", "top_folder").select(
         "container", "top_folder", "file_count", "total_bytes", "total_mib"
     )
-
-
-def with_mib(df: DataFrame, size_col: str = "size_bytes", out: str = "size_mib") -> DataFrame:
-    """Add a MiB column rounded to one decimal, ties to even."""
-    return df.withColumn(out, size_mib(size_col))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import RAW_PREFIX, size_mib
@@ -78,6 +78,36 @@ def _check_archives(landing: Landing) -> None:
         raise LandingError(f"unreadable {where} request {request}: {row['error']}")
 
 
+def write_winners(
+    winners: DataFrame, store_root: str, archives: DataFrame | None = None, folder: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write the last write of each key, unless it clashes with the store or an earlier write.
+
+    The files come from ``archives`` (url, body), or from the archives in
+    ``folder``, whose paths ``url`` names.  Returns ``winners``, a stored table,
+    with ``decision``, and one row per write made.
+    """
+    existing = store.store_keys(winners.sparkSession, store_root)
+    decided = materialize(resolve_clashes(winners, existing), "decisions")
+    picks = stored_side(
+        decided.where(F.col("decision") == "write")
+        .groupBy("url")
+        .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
+    )
+    if archives is None:
+        assignments = picks.repartition(store.tasks_for(winners.sparkSession, picks.count()), "url")
+    else:
+        assignments = archives.join(picks, "url")
+    return decided, materialize(store.land_members(assignments, store_root, folder), "writes")
+
+
+def unwritten(decided: DataFrame, written: DataFrame) -> DataFrame:
+    """The rows of ``decided`` that clashed or could not be written."""
+    place = ["url", "member_index"]
+    failed = written.where(F.col("status") != "written").select(*place)
+    return decided.where(F.col("decision") == "clash").unionByName(decided.join(failed, place, "left_semi"))
+
+
 def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingResult:
     """Run a landing into ``store_root`` and list the store afterwards.
 
@@ -96,48 +126,25 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
     if strict:
         _check_archives(landing)
 
-    # The clash decision reads both of its inputs several times: the winners
-    # are stored once here, and the store listing is stored by the walk.
-    winners = materialize(landing.winners, "winners")
-    existing = store.store_keys(spark, store_root)
-    decided = materialize(resolve_clashes(winners, existing), "decisions")
-    picks = (
-        decided.where(F.col("decision") == "write")
-        .groupBy("url")
-        .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
-    )
-    assignments = landing.archives.join(stored_side(picks), "url")
-    written = materialize(store.land_members(assignments, store_root), "writes")
+    decided, written = write_winners(materialize(landing.winners, "winners"), store_root, landing.archives)
     if strict:
         failed = written.where(F.col("status") != "written").limit(1).collect()
         if failed:
             row = failed[0]
             raise LandingError(f"could not write {row['object_key']!r}: {row['status']} {row['error']}")
 
-    clashes = decided.where(F.col("decision") == "clash").select(
-        "request_id",
-        F.lit("key").alias("stage"),
-        F.lit(fetch.ACCEPTED_STATUS).alias("status_code"),
-        "member_index",
-        "member_name",
-    )
-    failed_writes = (
-        written.where(F.col("status") != "written")
-        .select("url", "member_index")
-        .join(decided.select("url", "member_index", "request_id", "member_name"), ["url", "member_index"])
-        .select(
-            "request_id",
-            F.lit("key").alias("stage"),
-            F.lit(fetch.ACCEPTED_STATUS).alias("status_code"),
-            "member_index",
-            "member_name",
-        )
-    )
     errors = (
         landing.request_errors()
         .unionByName(landing.member_errors())
-        .unionByName(clashes)
-        .unionByName(failed_writes)
+        .unionByName(
+            unwritten(decided, written).select(
+                "request_id",
+                F.lit("key").alias("stage"),
+                F.lit(fetch.ACCEPTED_STATUS).alias("status_code"),
+                "member_index",
+                "member_name",
+            )
+        )
         .select(*ERROR_COLUMNS)
     )
     return LandingResult(listing=store_listing(spark, store_root), errors=errors, writes=written)
@@ -189,47 +196,69 @@ def ingest_one_url(
     return land(Landing(manifest, web, prefix=prefix), store_root, strict=True)
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Archives stored as files: url (the file's path below the folder), body.
-
-    Empty files are kept; they are archives that cannot be read.
-    """
-    return store.read_objects(spark, folder).select(F.col("object_key").alias("url"), F.col("content").alias("body"))
-
-
 def land_stored_archives(
     spark: SparkSession, folder: str, store_root: str, *, prefix: str = RAW_PREFIX
 ) -> LandingResult:
     """Land archives already sitting in a folder, with no download.
 
     Archives are written in ascending file name, then member order; of each
-    key only the last write is made.  Unreadable archives and members land
-    nothing and are reported in ``errors`` (stage 'archive' or 'member',
-    ``request_id`` null, the archive's path in ``member_name`` for archive
-    rows); the job does not stop.  The folder is listed once; archive bytes
-    are read once to scan them and once more, only for archives with
-    writes, to land them.
+    key only the last write is made.  Archives are opened in place, so their
+    bytes never become rows.  The job does not stop at failures: ``errors`` has
+    ``url`` (the archive's path below ``folder``), ``stage`` ('archive',
+    'member' or 'key'), ``member_index`` and ``member_name``.
     """
-    listing = store.walk_tree(spark, folder).select(F.col("object_key").alias("url"))
-    archives = store.attach_content(listing, folder, "url", "body")
-    scan = materialize(arch.scan_archives(archives, digest=True), "scan")
+    listing = store.walk_tree(spark, folder)
+    paths = store.spread_files(listing).select(F.col("object_key").alias("url"))
+    scan = materialize(arch.scan_stored_archives(paths, folder), "scan")
     files = writes.readable_files(scan, prefix)
     safe = files.where(~F.col("unsafe")).drop("unsafe")
-    winners = materialize(writes.last_writes(listing, safe, order=("url",)), "winners")
-    existing = store.store_keys(spark, store_root)
-    decided = materialize(resolve_clashes(winners, existing), "decisions")
-    picks = (
-        decided.where(F.col("decision") == "write")
-        .groupBy("url")
-        .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
+    names = listing.select(F.col("object_key").alias("url"))
+    winners = materialize(writes.last_writes(names, safe, order=("url",)), "winners")
+    decided, written = write_winners(winners, store_root, folder=folder)
+    member = ("url", "member_index", "member_name")
+    refused = files.where("unsafe").select(*member).unionByName(unwritten(decided, written).select(*member))
+    errors = (
+        arch.archive_errors(scan)
+        .select("url", F.col("kind").alias("stage"), "member_index", "member_name")
+        .unionByName(refused.withColumn("stage", F.lit("key")))
     )
-    assignments = store.attach_content(picks, folder, "url", "body")
-    written = materialize(store.land_members(assignments, store_root), "writes")
-    problems = arch.archive_errors(scan).select(
-        F.lit(None).cast("long").alias("request_id"),
-        "kind",
-        F.lit(None).cast("int").alias("status_code"),
-        "member_index",
-        F.coalesce("member_name", "url").alias("member_name"),
-    ).withColumnRenamed("kind", "stage")
-    return LandingResult(listing=store_listing(spark, store_root), errors=problems, writes=written)
+    return LandingResult(listing=store_listing(spark, store_root), errors=errors, writes=written)
+
+
+def unchanged_urls(headers: DataFrame, log: DataFrame) -> DataFrame:
+    """The urls whose content has not changed since their last download.
+
+    ``headers`` (url, etag, content_length, last_modified; one row per url) is
+    what the remote side says now, ``log`` (the same and downloaded_at) what it
+    said at each download.  Entity tags decide where both are known, a leading
+    'W/' aside; otherwise length and modification time must both be known and
+    equal.
+    """
+    fields = ("etag", "content_length", "last_modified")
+    last = log.groupBy("url").agg(F.max_by(F.struct(*fields), "downloaded_at").alias("then"))
+    now = headers.select("url", *fields)
+
+    def tag(column: str) -> Column:
+        return F.regexp_replace(column, "^W/", "")
+
+    same_state = (F.col("content_length") == F.col("then.content_length")) & (F.col("last_modified") == F.col("then.last_modified"))
+    same = F.coalesce(tag("etag") == tag("then.etag"), same_state, F.lit(False))
+    return last.join(now, "url").where(same).select("url")
+
+
+def refresh_archives(
+    manifest: DataFrame, web, headers: DataFrame, log: DataFrame, store_root: str, log_path: str, *, prefix: str = RAW_PREFIX
+) -> LandingResult:
+    """Land ``manifest``, but download no url that is unchanged since its last download.
+
+    The log as it stands decides for every request.  Each download of a readable
+    archive is then appended to the table at ``log_path`` with its headers, for
+    the next run.
+    """
+    unchanged = stored_side(unchanged_urls(headers, log))
+    landing = Landing(manifest.join(unchanged, "url", "left_anti"), web, prefix=prefix)
+    result = land(landing, store_root)
+    readable = landing.scan.where(F.col("member_index").isNull() & F.col("archive_error").isNull()).select("url")
+    downloads = readable.join(headers, "url", "left").withColumn("downloaded_at", F.current_timestamp())
+    downloads.select("url", "downloaded_at", "etag", "content_length", "last_modified").write.mode("append").parquet(log_path)
+    return result

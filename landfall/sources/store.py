@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -188,18 +189,28 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     return objects.select("object_key", "content").mapInArrow(_write_partition(root), WRITE_SCHEMA)
 
 
-def _land_partition(root: str):
+def archive_bodies(batch: pa.RecordBatch, folder: str | None) -> Iterator[tuple[str, bytes | BinaryIO | None]]:
+    """Each archive of a batch: its ``url``, and its ``body`` or, with a folder, the open file at that path."""
+    if folder is None:
+        for url, body in zip(batch.column("url"), batch.column("body"), strict=True):
+            yield url.as_py(), body.as_py()
+        return
+    fs, base = filesystem(folder)
+    for path in batch.column("url").to_pylist():
+        with fs.open_input_file(f"{base}/{path}") as body:
+            yield path, body
+
+
+def _land_partition(root: str, folder: str | None):
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         putter = _Putter(root)
         for batch in batches:
-            urls = batch.column("url").to_pylist()
-            bodies = batch.column("body")
             picks = batch.column("picks").to_pylist()
-            for i, url in enumerate(urls):
+            for i, (url, body) in enumerate(archive_bodies(batch, folder)):
                 out = {name: [] for name in _LAND_ARROW.names}
                 wanted = {p["member_index"]: p["object_key"] for p in picks[i] or []}
                 try:
-                    archive = zipread.open_archive(bodies[i].as_py())
+                    archive = zipread.open_archive(body)
                 except zipread.ArchiveError as exc:
                     for index, key in wanted.items():
                         for name, value in zip(
@@ -222,18 +233,20 @@ def _land_partition(root: str):
     return land
 
 
-def land_members(assignments: DataFrame, root: str) -> DataFrame:
+def land_members(assignments: DataFrame, root: str, folder: str | None = None) -> DataFrame:
     """Stream chosen archive members straight into the store; lazy.
 
     ``assignments`` has one row per archive: ``url``, ``body`` and ``picks``,
-    an array of (member_index, object_key).  Each member is decompressed in
-    chunks into a temporary file and moved under its key, so member content
+    an array of (member_index, object_key).  With ``folder``, ``url`` is the
+    path of an archive below it, which is opened in place, and ``body`` is not
+    needed.  Each member is decompressed in chunks into a temporary file and moved under its key, so member content
     never becomes a Spark row.  Returns one row per pick: url, member_index,
     object_key, size_bytes, sha256, status, error.
     """
     ensure_root(root)
     ship_package(assignments.sparkSession)
-    return assignments.select("url", "body", "picks").mapInArrow(_land_partition(root), LAND_SCHEMA)
+    needed = ["url", "picks"] if folder is not None else ["url", "body", "picks"]
+    return assignments.select(*needed).mapInArrow(_land_partition(root, folder), LAND_SCHEMA)
 
 
 #: With content, top-level files are packed into partitions of about this many bytes.
@@ -388,32 +401,32 @@ def register(spark: SparkSession) -> None:
 
 
 _LEVEL_ARROW = pa.schema([("path", pa.string()), ("is_dir", pa.bool_()), ("size_bytes", pa.int64())])
+_CONTENT_ARROW = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64()), ("content", pa.binary())])
+#: Content that a task holds before it passes it on.
+BATCH_BYTES = 32 << 20
 _DIGEST_ARROW = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64()), ("sha256", pa.string())])
 
 
-#: Levels of a store walked breadth first before each folder is listed whole.
-SPLIT_LEVELS = 2
+#: Rows that a listing task passes on at once.
+LISTED_ROWS = 10_000
 
 
-def _list_level(root: str, recursive: bool):
+def _list_folders(root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(root)
         for batch in batches:
-            out = {"path": [], "is_dir": [], "size_bytes": []}
             for folder in batch.column("dir").to_pylist():
-                full = f"{base}/{folder}" if folder else base
-                for info in fs.get_file_info(pafs.FileSelector(full, recursive=recursive)):
-                    rel = info.path[len(base) + 1 :]
-                    if info.type == pafs.FileType.Directory:
-                        if not recursive and rel != RESERVED:
-                            out["path"].append(rel)
-                            out["is_dir"].append(True)
-                            out["size_bytes"].append(None)
-                    elif info.type == pafs.FileType.File and not rel.startswith(RESERVED + "/"):
-                        out["path"].append(rel)
-                        out["is_dir"].append(False)
-                        out["size_bytes"].append(info.size)
-            yield pa.RecordBatch.from_pydict(out, schema=_LEVEL_ARROW)
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}" if folder else base, recursive=False))
+                for begin in range(0, len(found), LISTED_ROWS):
+                    rows = [
+                        {
+                            "path": info.path[len(base) + 1 :],
+                            "is_dir": info.type == pafs.FileType.Directory,
+                            "size_bytes": info.size,
+                        }
+                        for info in found[begin : begin + LISTED_ROWS]
+                    ]
+                    yield pa.RecordBatch.from_pylist([r for r in rows if r["path"] != RESERVED], schema=_LEVEL_ARROW)
 
     return run
 
@@ -430,52 +443,48 @@ def _digest_files(root: str):
     return run
 
 
-def _spread(spark: SparkSession, rows: int) -> int:
-    """Partitions for hash-spreading ``rows`` folders or files over the cores.
+#: Bytes and rows that one task works on, about.
+BYTES_PER_TASK = 128 << 20
+ROWS_PER_TASK = 10_000
+
 
-    An explicit count keeps adaptive execution from coalescing a few rows of
-    heavy per-row work (a folder listing, a file digest) into one task.
+def tasks_for(spark: SparkSession, rows: int, size: int = 0) -> int:
+    """Tasks over which to spread ``rows`` folders or files of ``size`` bytes in all.
+
+    There is work for every core, and more tasks as rows and bytes grow.  The
+    explicit count keeps adaptive execution from putting a few rows of heavy
+    work (a folder listing, a file digest) into one task.
     """
-    return max(1, min(rows, spark.sparkContext.defaultParallelism))
+    wanted = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK, size // BYTES_PER_TASK)
+    return max(1, min(rows, wanted))
+
+
+def spread_files(files: DataFrame, key_col: str = "object_key") -> DataFrame:
+    """``files``, a stored table with ``size_bytes``, spread over tasks by their number and bytes."""
+    rows, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
+    return files.repartition(tasks_for(files.sparkSession, rows, size), key_col)
 
 
-def walk_tree(spark: SparkSession, root: str, split_levels: int = SPLIT_LEVELS) -> DataFrame:
-    """Every object of a store with its size, listed in parallel.
+def walk_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every object of a store with its size: object_key, size_bytes.
 
-    The first ``split_levels`` levels are listed one folder at a time, each
-    level's folders hash-spread over as many tasks as there are folders (up
-    to the cluster's cores); every folder below is then listed whole by one
-    task.  A top-level folder
-    holding most of the store (``raw-data/``) is thereby split by its
-    subfolders; only one flat folder stays with one task, as a single prefix
-    listing cannot be split.  The result is stored once under the
-    checkpoint folder.  Columns: object_key, size_bytes.
+    The tree is listed level by level, the folders of each level spread over
+    tasks, so that only one flat folder is a single listing.  Each level is
+    stored once.
     """
     from landfall.session import materialize
 
     require_root(root)
     ship_package(spark)
-    schema = "path string, is_dir boolean, size_bytes long"
-    frontier = spark.createDataFrame([("",)], "dir string")
-    levels = []
-    count = 1
-    for _ in range(split_levels):
-        listed = frontier.mapInArrow(_list_level(root, False), schema).persist()
-        levels.append(listed)
-        folders = listed.where(F.col("is_dir")).select(F.col("path").alias("dir"))
+    folders, count, files = spark.createDataFrame([("",)], "dir string"), 1, None
+    while count:
+        spread = folders.repartition(tasks_for(spark, count), "dir")
+        level = materialize(spread.mapInArrow(_list_folders(root), "path string, is_dir boolean, size_bytes long"), "listing")
+        found = level.where(~F.col("is_dir")).select(F.col("path").alias("object_key"), "size_bytes")
+        files = found if files is None else files.unionByName(found)
+        folders = level.where("is_dir").select(F.col("path").alias("dir"))
         count = folders.count()
-        if not count:
-            break
-        frontier = folders.repartition(_spread(spark, count), "dir")
-    if count:
-        levels.append(frontier.mapInArrow(_list_level(root, True), schema))
-    files = levels[0].where(~F.col("is_dir"))
-    for level in levels[1:]:
-        files = files.unionByName(level.where(~F.col("is_dir")))
-    listing = materialize(files.select(F.col("path").alias("object_key"), "size_bytes"), "listing")
-    for level in levels:
-        level.unpersist()
-    return listing
+    return files
 
 
 def list_objects(spark: SparkSession, root: str, *, digest: bool = False) -> DataFrame:
@@ -490,46 +499,35 @@ def list_objects(spark: SparkSession, root: str, *, digest: bool = False) -> Dat
     listing = walk_tree(spark, root)
     if not digest:
         return listing
-    spread = listing.repartition(_spread(spark, listing.count()), "object_key")
-    return spread.mapInArrow(_digest_files(root), "object_key string, size_bytes long, sha256 string")
+    return spread_files(listing).mapInArrow(_digest_files(root), "object_key string, size_bytes long, sha256 string")
 
 
-def _read_files(root: str, key_col: str, out_col: str):
+def _read_contents(root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(root)
         for batch in batches:
-            contents = []
-            for key in batch.column(key_col).to_pylist():
-                with fs.open_input_stream(f"{base}/{key}") as src:
-                    contents.append(src.read())
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(contents, pa.binary())],
-                names=list(batch.schema.names) + [out_col],
-            )
+            held, size = [], 0
+            for row in batch.to_pylist():
+                with fs.open_input_stream(f"{base}/{row['object_key']}") as src:
+                    held.append({**row, "content": src.read()})
+                size += len(held[-1]["content"])
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, schema=_CONTENT_ARROW)
+                    held, size = [], 0
+            yield pa.RecordBatch.from_pylist(held, schema=_CONTENT_ARROW)
 
     return run
 
 
-def attach_content(listed: DataFrame, root: str, key_col: str = "object_key", out_col: str = "content") -> DataFrame:
-    """Add each listed object's bytes as ``out_col``; rows are hash-spread by key.
-
-    ``listed`` holds keys of ``root`` (for example from :func:`walk_tree`,
-    filtered or joined first so only the objects needed are read).
-    """
-    ship_package(listed.sparkSession)
-    spark = listed.sparkSession
-    schema = listed.schema.simpleString()[len("struct<") : -1]
-    spread = listed.repartition(_spread(spark, listed.count()), key_col)
-    return spread.mapInArrow(_read_files(root, key_col, out_col), f"{schema},{out_col}:binary")
-
-
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every object of a folder with its bytes: object_key, size_bytes, content.
 
     Unlike Spark's ``binaryFile`` source this keeps empty files and names
     starting with '.' or '_'.  Raises FileNotFoundError for a missing root.
     """
-    return attach_content(walk_tree(spark, root), root)
+    return spread_files(walk_tree(spark, root)).mapInArrow(
+        _read_contents(root), "object_key string, size_bytes long, content binary"
+    )
 
 
 def store_keys(spark: SparkSession, root: str) -> DataFrame:

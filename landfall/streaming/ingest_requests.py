@@ -28,10 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import RAW_PREFIX
-from landfall.operators.joins import stored_side
-from landfall.operators.keys import resolve_clashes
 from landfall.operators.requests import REQUEST_FIELDS
-from landfall.plans.ingest import store_listing
+from landfall.plans.ingest import store_listing, write_winners
 from landfall.plans.landing import Landing
 from landfall.session import materialize
 from landfall.sources import store
@@ -96,15 +94,7 @@ def land_batch(
         F.col("_held").isNull() | (F.col("write_order") > F.col("_held"))
     ).drop("_held")
     newer = materialize(newer, "stream-winners")
-    existing = store.store_keys(spark, store_root)
-    decided = materialize(resolve_clashes(newer, existing), "stream-decisions")
-    picks = (
-        decided.where(F.col("decision") == "write")
-        .groupBy("url")
-        .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
-    )
-    assignments = landing.archives.join(stored_side(picks), "url")
-    written = materialize(store.land_members(assignments, store_root), "stream-writes")
+    decided, written = write_winners(newer, store_root, landing.archives)
     delta = written.where(F.col("status") == "written").join(
         decided.select("url", "member_index", "object_key", "write_order"), ["url", "member_index", "object_key"]
     )

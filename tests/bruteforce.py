@@ -129,3 +129,70 @@ class Run:
 
     def listing(self):
         return {k: (len(v), mib(len(v)), sha(v)) for k, v in self.store.items()}
+
+
+def file_lines(data):
+    """Lines as bytes, ended by LF or CR LF."""
+    parts = data.split(b"\n")
+    ended = [p[:-1] if p.endswith(b"\r") else p for p in parts[:-1]]
+    return ended + ([parts[-1]] if parts[-1] else [])
+
+
+def text_or_none(line):
+    try:
+        return line.decode()
+    except UnicodeDecodeError:
+        return None
+
+
+def visits(store, fields):
+    """(visit rows, places of lines that do not fit) of every encounter file under raw-data/."""
+    found, refused = [], []
+    for key, data in store.items():
+        lines = file_lines(data)
+        if not key.startswith(RAW) or not lines or lines[0] != ",".join(fields).encode():
+            continue
+        for number, line in enumerate(lines[1:], 2):
+            values = (text_or_none(line) or "").split(",")
+            row = [None if v in ("", "?") else v for v in values]
+            for i, kind in enumerate(fields.values()):
+                if kind == "bigint" and len(row) == len(fields) and row[i] is not None:
+                    good = re.fullmatch("[0-9]+", row[i]) and int(row[i]) < 1 << 63
+                    row[i] = int(row[i]) if good else "bad"
+            fits = len(row) == len(fields) and not any(
+                v == "bad" for v, kind in zip(row, fields.values()) if kind == "bigint"
+            )
+            if text_or_none(line) is None or not fits:
+                refused.append((key, number))
+            else:
+                found.append((key, number, *row))
+    return found, refused
+
+
+def labels(store):
+    """{(folder, field, code): label} of every code list under raw-data/."""
+    found = {}
+    for key, data in store.items():
+        folder, _, name = key.rpartition("/")
+        if not key.startswith(RAW) or name != "id_mapping.csv":
+            continue
+        field = None
+        for line in map(text_or_none, file_lines(data)):
+            if line == "code,description":
+                field = "admit_kind"
+            elif line == "code,discharge description":
+                field = "discharge_kind"
+            elif field and line and re.match("[0-9]+,", line):
+                code, _, label = line.partition(",")
+                found.setdefault((folder, field, int(code)), label)
+    return found
+
+
+def rates(rows, fields):
+    """{(attribute, value): (visits, readmitted)} over distinct visits."""
+    found = {}
+    for row in {r[2:] for r in rows}:
+        for name, value in list(zip(fields, row))[2:-1]:
+            n, back = found.get((name, value if value is None else str(value)), (0, 0))
+            found[name, value if value is None else str(value)] = (n + 1, back + (row[-1] == "within_30d"))
+    return found

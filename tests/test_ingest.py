@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,5 +165,48 @@ def test_land_stored_archives(spark, scratch):
     root = os.path.join(scratch, "store")
     result = ingest.land_stored_archives(spark, folder, root)
     assert snapshot(result) == run.listing()
-    kinds = sorted(r.stage for r in result.errors.collect())
-    assert kinds == ["archive", "archive", "member"]
+    names = sorted(named)
+    got = sorted(map(repr, ((r.url, r.stage, r.member_index, r.member_name) for r in result.errors.collect())))
+    assert got == sorted(repr((names[rid], stage, index, name)) for rid, stage, _, index, name in run.errors)
+    assert {stage for _, stage, *_ in run.errors} == {"archive", "member", "key"}
+
+
+def test_stored_archives_report_every_file_not_written(spark, scratch):
+    folder = os.path.join(scratch, "archives")
+    os.makedirs(folder)
+    for name, members in (("a.zip", ["x", "../up"]), ("b.zip", ["x/below", "n" * 300])):
+        with zipfile.ZipFile(os.path.join(folder, name), "w") as z:
+            for member in members:
+                z.writestr(member, member)
+    errors = ingest.land_stored_archives(spark, folder, os.path.join(scratch, "store")).errors
+    got = {(r.url, r.stage, r.member_index) for r in errors.collect()}
+    assert got == {("a.zip", "key", 1), ("b.zip", "key", 0), ("b.zip", "key", 1)}
+
+
+def test_unchanged_urls_are_told_by_tags_or_else_by_length_and_time(spark):
+    state = "url string, etag string, content_length long, last_modified string"
+    now = [("tag", 'W/"1"', 1, None), ("new tag", '"2"', 5, "t"), ("length", None, 5, "t"), ("no time", None, 5, None), ("unlogged", '"1"', 5, "t")]
+    then = [("tag", '"1"', 9, "t", 2), ("tag", '"0"', 9, "t", 1), ("new tag", '"1"', 5, "t", 1), ("length", '"1"', 5, "t", 1), ("no time", None, 5, None, 1), ("gone", '"1"', 5, "t", 1)]
+    found = ingest.unchanged_urls(spark.createDataFrame(now, state), spark.createDataFrame(then, state + ", downloaded_at int"))
+    assert {r.url for r in found.collect()} == {"tag", "length"}
+
+
+def test_refresh_downloads_only_what_changed(spark, scratch):
+    web, manifest = frames(spark)
+    root, log_path = os.path.join(scratch, "store"), os.path.join(scratch, "log")
+    make_store(spark, root, STORE)
+    state = "url string, etag string, content_length long, last_modified timestamp"
+    headers = spark.createDataFrame([(u, f'"{u}"', 1, None) for u, _, _ in WEB], state)
+    log = headers.where(F.col("url").endswith("/one.zip")).withColumn("downloaded_at", F.lit(T0))
+    result = ingest.refresh_archives(manifest, web, headers, log, root, log_path)
+    run = bf.Run(
+        [{"request_id": r, "url": u, "requested_at": h} for r, u, h in MANIFEST if u != WEB[0][0]],
+        {u: {"status_code": s, "body": b} for u, s, b in WEB},
+        dict(STORE),
+    )
+    run.land()
+    assert snapshot(result) == run.listing()
+    logged = spark.read.parquet(log_path)
+    assert {r.url.rsplit("/", 1)[1] for r in logged.collect()} == {"two.zip", "three.zip", "crc.zip"}
+    again = ingest.refresh_archives(manifest, web, headers, log.unionByName(logged), root, log_path + "-2")
+    assert again.writes.count() == 0 and snapshot(again) == run.listing()

@@ -107,7 +107,7 @@ def test_data_source_reader_matches_walk(spark, scratch):
         for r in spark.read.format("landfall_objects").option("digest", "true").load(root).collect()
     }
     assert read == listing(spark, root, digest=True)
-    assert {r.object_key for r in store.walk_tree(spark, root, split_levels=1).collect()} == set(read)
+    assert {r.object_key for r in store.walk_tree(spark, root).collect()} == set(read)
 
 
 def test_only_real_clashes_are_reported_as_such(scratch, monkeypatch):
