@@ -41,6 +41,7 @@ VISIT_FIELDS = {
     "any_med_change": "string",
     "readmit_window": "string",
 }
+FIELDS_DDL = ", ".join(f"{name} {kind}" for name, kind in VISIT_FIELDS.items())
 #: What may explain a readmission: all fields but the two identities and the outcome.
 ATTRIBUTES = tuple(VISIT_FIELDS)[2:-1]
 READMITTED = "within_30d"
@@ -92,10 +93,13 @@ def load_encounters(objects: DataFrame, root: str, prefix: str = RAW_PREFIX) ->
     files = objects.where(F.col("object_key").startswith(prefix)).select("object_key", "size_bytes")
     lines = read_lines(files, root, first_line=",".join(VISIT_FIELDS)).where(F.col("line_number") > 1)
     folder = work_dir(spark, "encounters")
-    parsed = parse_visits(lines)
-    parsed.where("fits").select("object_key", "line_number", *VISIT_FIELDS).write.parquet(f"{folder}/visits")
-    parsed.where("not fits").select("object_key", "line_number", "line").write.parquet(f"{folder}/quarantine")
-    return Encounters(spark.read.parquet(f"{folder}/visits"), spark.read.parquet(f"{folder}/quarantine"))
+    # One pass writes both tables; each is a folder of its own.
+    parse_visits(lines).write.partitionBy("fits").parquet(folder)
+    stored = spark.read.schema(f"object_key string, line_number long, line binary, {FIELDS_DDL}, fits boolean").parquet(folder)
+    return Encounters(
+        stored.where("fits").select("object_key", "line_number", *VISIT_FIELDS),
+        stored.where("not fits").select("object_key", "line_number", "line"),
+    )
 
 
 def _folder(key: str = "object_key") -> Column:
