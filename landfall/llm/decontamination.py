@@ -67,9 +67,14 @@ def _with_rarest(windows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     )
 
 
+def _is_small(table: DataFrame) -> bool:
+    """Whether ``table`` has at most :data:`BROADCAST_WINDOWS` rows."""
+    return table.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
+
+
 def _bounded(table: DataFrame) -> DataFrame:
-    """``table`` for a broadcast if it has at most :data:`BROADCAST_WINDOWS` rows."""
-    return F.broadcast(table) if table.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS else table
+    """``table``, for a broadcast if it is small."""
+    return F.broadcast(table) if _is_small(table) else table
 
 
 def find_passages(
@@ -95,14 +100,20 @@ def find_passages(
         F.lit("").alias("term"),
         F.lit(0).alias("offset"),
     )
-    lookups = _bounded(wanted.union(ends))
+    small = _is_small(wanted)
+    lookups = F.broadcast(wanted.union(ends)) if small else wanted.union(ends)
     read = docs.select(
         F.col(key), F.xxhash64(text).alias("text_hash"), F.concat(terms(F.col(text)), F.array(F.lit(""))).alias("terms")
     )
     placed = read.select(key, "text_hash", "terms", F.posexplode_outer("terms").alias("at", "term"))
+    # Rows that are shuffled take along only the words that a window around them can reach.
+    first = F.lit(0) if small else F.greatest(F.col("at") - (window - 1), F.lit(0))
+    around = F.col("terms") if small else F.slice("terms", first + 1, 2 * window - 1)
+    placed = placed.select(key, "text_hash", "at", "term", first.alias("first"), around.alias("around"))
     start = placed["at"] - lookups["offset"]
-    fits = (start >= 0) & (start + F.size(lookups["window"]) < F.size(placed["terms"]))
-    equal = F.slice(placed["terms"], F.greatest(start, F.lit(0)) + 1, F.size(lookups["window"])) == lookups["window"]
+    begin = start - placed["first"]
+    fits = (begin >= 0) & (begin + F.size(lookups["window"]) <= F.size(placed["around"]))
+    equal = F.slice(placed["around"], F.greatest(begin, F.lit(0)) + 1, F.size(lookups["window"])) == lookups["window"]
     met = placed.join(lookups, (placed["term"] == lookups["term"]) & ((placed["term"] == "") | (fits & equal)))
     is_end = placed["term"] == ""
     span = F.when(~is_end, F.struct(start.alias("start"), (start + F.size("window")).alias("end")))

@@ -103,6 +103,19 @@ def test_repeated_rows_are_reported_one_by_one(spark):
     assert Counter((r.doc_id, r.n_words, r.n_hit) for r in found.collect()) == {(1, 3, 2): 2, (1, 1, 0): 1, (None, 0, 0): 1}
 
 
+def test_many_windows_are_found_without_a_broadcast(spark, monkeypatch):
+    rows = [(1, "x a b c d e"), (2, "a b c"), (3, "d c b a"), (4, "e " * 50 + "a b c d"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b c d"), (2, "e"), (3, "c b a")], "item_id long, text string")
+
+    def found():
+        return sorted(map(repr, map(tuple, decontamination.find_passages(docs, items, window=3).collect())))
+
+    joined = found()
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    assert found() == joined and any("'1', '2'" in row for row in joined)
+
+
 def test_mix_comes_near_its_targets(docs, no_docs, texts):
     mixed = mixing.mix_sources(docs, (5, 2, 1))
     rows = mixed.collect()
