@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from landfall.llm.text import lower_ascii
 from landfall.session import materialize
 
-#: Windows that a broadcast may hold, about 200 bytes each; beyond it the join shuffles.
-BROADCAST_WINDOWS = 200_000
+#: Bytes of lookups, written as JSON, that a broadcast may hold; beyond it the join shuffles.
+BROADCAST_BYTES = 48 << 20
 
 
 def terms(text: Column) -> Column:
@@ -68,8 +68,9 @@ def _with_rarest(windows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
 
 
 def _is_small(table: DataFrame) -> bool:
-    """Whether ``table`` has at most :data:`BROADCAST_WINDOWS` rows."""
-    return table.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
+    """Whether ``table`` holds at most :data:`BROADCAST_BYTES`."""
+    held = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (held or 0) <= BROADCAST_BYTES
 
 
 def _bounded(table: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def test_many_windows_are_found_without_a_broadcast(spark, monkeypatch):
         return sorted(map(repr, map(tuple, decontamination.find_passages(docs, items, window=3).collect())))
 
     joined = found()
-    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
     assert found() == joined and any("'1', '2'" in row for row in joined)
 
 
