@@ -5,7 +5,9 @@ one would have to be a file and a folder at once.  Clash detection never
 compares keys pairwise.  Each key emits its folder prefixes (ancestors), the
 prefixes are aggregated before any join (so a prefix that every key shares,
 such as 'raw-data', collapses to one row on the map side), and the
-aggregated prefixes are joined to the key set by equality.
+aggregated prefixes are joined to the key set by equality.  Where the keys
+themselves must be found again below a prefix, the join is salted, because
+one prefix may stand before all of them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import RAW_PREFIX, has_unsafe_segment, is_folder_name, key_ancestors, object_key
+from landfall.operators.joins import DEFAULT_ROWS_PER_SALT, salted_expand
 
 
 def with_object_key(files: DataFrame, prefix: str = RAW_PREFIX, name_col: str = "member_name") -> DataFrame:
@@ -47,7 +50,9 @@ def file_folder_keys(keys: DataFrame, key_col: str = "object_key") -> DataFrame:
     return distinct_keys.join(prefixes, "object_key", "left_semi")
 
 
-def key_path_conflicts(keys: DataFrame, key_col: str = "object_key") -> DataFrame:
+def key_path_conflicts(
+    keys: DataFrame, key_col: str = "object_key", rows_per_salt: int = DEFAULT_ROWS_PER_SALT
+) -> DataFrame:
     """Every pair (file_key, nested_key) where nested_key starts with file_key + '/'.
 
     Keys compare byte for byte.  The set of file keys is found from
@@ -58,10 +63,15 @@ def key_path_conflicts(keys: DataFrame, key_col: str = "object_key") -> DataFram
     nested = _ancestors(distinct_keys, "object_key").select(
         F.col("_anc").alias("file_key"), F.col("_key").alias("nested_key")
     )
-    return nested.join(folders, "file_key", "inner").select("file_key", "nested_key").distinct()
+    return salted_expand(nested, folders, "file_key", "nested_key", rows_per_salt).select("file_key", "nested_key")
 
 
-def resolve_clashes(candidates: DataFrame, existing: DataFrame, order_col: str = "write_order") -> DataFrame:
+def resolve_clashes(
+    candidates: DataFrame,
+    existing: DataFrame,
+    order_col: str = "write_order",
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
+) -> DataFrame:
     """Decide which writes a sequential run makes when keys clash.
 
     ``candidates`` has one row per ``object_key`` with a unique, orderable
@@ -98,7 +108,7 @@ def resolve_clashes(candidates: DataFrame, existing: DataFrame, order_col: str =
     # A key that is first in its subtree and has keys below it blocks all of them.
     blocking = ranked.where(F.col("_first") & F.col("_below").isNotNull()).select(F.col("object_key").alias("_anc"))
     shadowed = (
-        node_anc.join(blocking, "_anc", "left_semi")
+        salted_expand(node_anc.select("_anc", "_key"), blocking, "_anc", "_key", rows_per_salt)
         .select(F.col("_key").alias("object_key"))
         .distinct()
         .withColumn("_shadowed", F.lit(True))

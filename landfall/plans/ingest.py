@@ -79,15 +79,21 @@ def _check_archives(landing: Landing) -> None:
 
 
 def write_winners(
-    winners: DataFrame, store_root: str, archives: DataFrame | None = None, folder: str | None = None
+    winners: DataFrame,
+    store_root: str,
+    archives: DataFrame | None = None,
+    folder: str | None = None,
+    existing: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write the last write of each key, unless it clashes with the store or an earlier write.
 
     The files come from ``archives`` (url, body), or from the archives in
-    ``folder``, whose paths ``url`` names.  Returns ``winners``, a stored table,
+    ``folder``, whose paths ``url`` names.  ``existing`` has the stored keys that
+    may clash, by default all that the store lists.  Returns ``winners``, a stored table,
     with ``decision``, and one row per write made.
     """
-    existing = store.store_keys(winners.sparkSession, store_root)
+    if existing is None:
+        existing = store.store_keys(winners.sparkSession, store_root)
     decided = materialize(resolve_clashes(winners, existing), "decisions")
     picks = stored_side(
         decided.where(F.col("decision") == "write")
@@ -97,7 +103,8 @@ def write_winners(
     if archives is None:
         assignments = picks.repartition(store.tasks_for(winners.sparkSession, picks.count()), "url")
     else:
-        assignments = archives.join(picks, "url")
+        # Archives that lost all their keys go before any body is shuffled.
+        assignments = archives.join(picks.select("url"), "url", "left_semi").join(picks, "url")
     return decided, materialize(store.land_members(assignments, store_root, folder), "writes")
 
 

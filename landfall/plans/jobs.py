@@ -4,7 +4,8 @@ Each job takes a Spark session and the folder holding the tables
 (``fetch_requests``, ``remote_files``, ``landed_objects``,
 ``storage_containers``, ``blob_listing`` as parquet) and returns a DataFrame.
 ``remote_files`` serves as the web: a request's url is answered by the row
-with the byte-for-byte equal url.  These jobs write nothing.
+with the byte-for-byte equal url.  These jobs write to no store; the tables
+that some of them make go to new folders under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import RAW_PREFIX, is_blank, size_mib
 from landfall.operators import archives as arch
 from landfall.operators import fetch, inventory, keys, writes
+from landfall.operators.joins import stored_side
 from landfall.operators.requests import distinct_requests, write_validated
 from landfall.operators.requests import validate_requests as validate
 from landfall.operators.upsert import upsert
@@ -181,17 +183,22 @@ def key_path_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_object_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The object table after merging one run's final files into it."""
-    table = read_table(spark, tables, "landed_objects").select(
+    """Merge the content of one run's final files into the object table, and say what it holds then."""
+    landing = _landing(spark, tables)
+    picks = stored_side(landing.winners.select("url", "member_index", "object_key"))
+    archives = landing.archives.join(picks.select("url").distinct(), "url", "left_semi")
+    files = arch.extract_members(archives, with_content=True).select("url", "member_index", "content")
+    run = files.join(picks, ["url", "member_index"]).select(
+        F.lit(PATIENT_DATA).alias("container"), "object_key", "content"
+    )
+    merged = materialize(upsert(read_table(spark, tables, "landed_objects"), run), "object-table")
+    return merged.select(
         "container",
         "object_key",
         F.octet_length("content").cast("long").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),
+        "from_run",
     )
-    run = _landing(spark, tables).winners.select(
-        F.lit(PATIENT_DATA).alias("container"), "object_key", "size_bytes", "sha256"
-    )
-    return upsert(table, run)
 
 
 # Inventory listing ------------------------------------------------------------

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
 
 from landfall.functions import zipread
+from landfall.functions.columns import key_ancestors
 from landfall.session import ship_package
 
 #: Folder under the root that holds in-flight writes; never a key, never listed.
@@ -536,6 +537,38 @@ def store_keys(spark: SparkSession, root: str) -> DataFrame:
     return list_objects(spark, root).select("object_key")
 
 
+def _look_up(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(root)
+
+        def kind(path: str) -> pafs.FileType:
+            try:
+                return fs.get_file_info(f"{base}/{path}").type
+            except OSError as exc:
+                if "File name too long" in str(exc):
+                    return pafs.FileType.NotFound
+                raise
+
+        for batch in batches:
+            kinds = [(path, kind(path)) for path in batch.column("path").to_pylist()]
+            held = [path + "/" * (k == pafs.FileType.Directory) for path, k in kinds if k != pafs.FileType.NotFound]
+            yield pa.RecordBatch.from_pydict({"object_key": held}, schema=pa.schema([("object_key", pa.string())]))
+
+    return run
+
+
+def keys_around(keys: DataFrame, root: str) -> DataFrame:
+    """What a store holds at the ``object_key`` values of ``keys`` and on the way to them.
+
+    Looks up each key and each of its folders, and lists nothing, so the cost
+    follows ``keys`` and not the store.  A folder is returned with a '/' at its
+    end, which no object's key has: it stands for whatever lies below.
+    """
+    ship_package(keys.sparkSession)
+    paths = keys.select(F.explode(F.concat(key_ancestors("object_key"), F.array("object_key"))).alias("path")).distinct()
+    return paths.mapInArrow(_look_up(root), "object_key string")
+
+
 def objects_from_rows(rows: DataFrame, key_col: str = "object_key", content_col: str = "content") -> DataFrame:
     """Rename a table of keyed bytes to the (object_key, content) writer input."""
     return rows.select(F.col(key_col).alias("object_key"), F.col(content_col).alias("content"))

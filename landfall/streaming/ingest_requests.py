@@ -7,7 +7,8 @@ a ledger records the write order of the bytes each key holds, and a batch
 writes a key only when its last write is later than the ledger's.  So a
 late request with an older requested_at never replaces bytes written for
 a later request, and the store converges to the batch result.  Where keys
-clash as file and folder, the key that reached the store first stays.
+clash as file and folder, the key that reached the store first stays; a
+batch looks up only its own keys and their folders in the store.
 
 The ledger is one parquet delta per micro-batch, written after the batch's
 objects and keyed by batch id, plus a full snapshot every
@@ -94,7 +95,8 @@ def land_batch(
         F.col("_held").isNull() | (F.col("write_order") > F.col("_held"))
     ).drop("_held")
     newer = materialize(newer, "stream-winners")
-    decided, written = write_winners(newer, store_root, landing.archives)
+    around = materialize(store.keys_around(newer, store_root), "stored-keys")
+    decided, written = write_winners(newer, store_root, landing.archives, existing=around)
     delta = written.where(F.col("status") == "written").join(
         decided.select("url", "member_index", "object_key", "write_order"), ["url", "member_index", "object_key"]
     )

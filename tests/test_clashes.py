@@ -37,10 +37,10 @@ def random_case(rng):
     return dict(zip(cand_keys, orders)), stored
 
 
-def run(spark, cands, stored):
+def run(spark, cands, stored, **how):
     cdf = spark.createDataFrame([(k, o) for k, o in cands.items()], "object_key string, write_order int")
     sdf = spark.createDataFrame([(k,) for k in stored], "object_key string")
-    rows = resolve_clashes(cdf, sdf).collect()
+    rows = resolve_clashes(cdf, sdf, **how).collect()
     return {r.object_key for r in rows if r.decision == "write"}, len(rows)
 
 
@@ -54,9 +54,10 @@ def test_matches_sequential_order(spark):
         cands.update({f"case{i}/{k}": o + 1000 * i for k, o in c.items()})
         stored.update(f"case{i}/{k}" for k in s)
         expected.update(f"case{i}/{k}" for k in sequential(c, s))
-    got, n = run(spark, cands, stored)
-    assert n == len(cands)
-    assert got == expected
+    for how in ({}, {"rows_per_salt": 3}):
+        got, n = run(spark, cands, stored, **how)
+        assert n == len(cands)
+        assert got == expected
 
 
 def test_known_orders(spark):
@@ -77,3 +78,11 @@ def test_key_path_conflicts(spark):
     pairs = {(r.file_key, r.nested_key) for r in key_path_conflicts(keys).collect()}
     assert pairs == {("raw-data/summary", "raw-data/summary/part-0.csv")}
     assert key_path_conflicts(keys.where(F.lit(False))).count() == 0
+
+
+def test_a_folder_before_all_keys_is_split(spark):
+    # One stored file stands where every other key needs a folder.
+    names = {f"raw-data/{i}" for i in range(500)}
+    keys = spark.createDataFrame([("raw-data",), *((n,) for n in names)], "object_key string")
+    pairs = key_path_conflicts(keys, rows_per_salt=50).collect()
+    assert len(pairs) == 500 and {r.nested_key for r in pairs} == names and {r.file_key for r in pairs} == {"raw-data"}

@@ -136,3 +136,22 @@ def test_only_real_clashes_are_reported_as_such(scratch, monkeypatch):
     putter.fs = Refusing(putter.fs)
     with pytest.raises(OSError, match="throttled"):
         putter.put("later", fill)
+
+
+def test_looking_up_keys_decides_like_a_full_listing(spark, scratch):
+    from landfall.operators.keys import resolve_clashes
+
+    root = f"{scratch}/store"
+    stored = [("a/b", b"1"), ("c", b"2"), ("other/x", b"3"), ("raw/deep/er/y", b"4")]
+    store.write_objects(spark.createDataFrame(stored, "object_key string, content binary"), root).collect()
+    names = ["a", "a/b", "a/new", "c", "c/d", "raw/deep", "raw/z", "fresh/f", "fresh", "n" * 300]
+    keys = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "object_key string, write_order int")
+    around = store.keys_around(keys, root)
+    assert {r.object_key for r in around.collect()} == {"a/", "a/b", "c", "raw/", "raw/deep/"}
+
+    def decisions(existing):
+        return {r.object_key: r.decision for r in resolve_clashes(keys, existing).collect()}
+
+    found = decisions(around)
+    assert found == decisions(store.store_keys(spark, root))
+    assert [n for n in names if found[n] == "clash"] == ["a", "c/d", "raw/deep", "fresh"]
