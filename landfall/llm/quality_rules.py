@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.text import UPPER, let, words
+from landfall.llm.text import SPACES, UPPER, let, words
 
 #: Words in one window of the repetition measure.
 WINDOW = 8
@@ -78,6 +78,11 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
 
 
+def _line_chars(lines: Column) -> Column:
+    """Characters of the words on these lines."""
+    return F.length(F.translate(F.array_join(lines, ""), SPACES, "")).cast("long")
+
+
 def _count_of(text: Column, characters: str) -> Column:
     text = F.coalesce(text, F.lit(""))
     return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
@@ -93,6 +98,9 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_dup_lines": lambda text, found: let(
         _lines(text), lambda lines: (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
     ),
+    "dup_line_chars": lambda text, found: let(
+        _lines(text), lambda lines: _line_chars(lines) - _line_chars(F.array_distinct(lines))
+    ),
     "n_repeat_words": lambda text, found: let(found, _repeated_words),
 }
 
@@ -110,12 +118,13 @@ BASE_RULES = (
     Rule("too_short", lambda m: m["n_words"] < 20),
     Rule("repeats_itself", lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"]),
 )
-#: Rules against markup debris, capitals throughout and stuttering lines.
+#: Rules against markup debris, capitals throughout and stuttering lines.  Repeated
+#: lines weigh by their words' characters, as one short line is a large share of few lines.
 RULES = (
     *BASE_RULES,
     Rule("symbols", lambda m: 100 * m["n_symbols"] > 30 * m["n_words"]),
     Rule("capitals", lambda m: 100 * m["n_capitals"] > 50 * m["word_chars"]),
-    Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    Rule("repeated_lines", lambda m: 100 * m["dup_line_chars"] > 30 * m["word_chars"]),
 )
 
 

@@ -23,6 +23,17 @@ def test_quality_measures_and_rules(docs, no_docs, texts):
     assert quality_rules.judge(no_docs).count() == quality_rules.apply_rules(no_docs).count() == 0
 
 
+def test_repeated_lines_weigh_by_their_characters(spark):
+    long = " ".join(f"word{i}" for i in range(120))
+    stutter = "\n".join([" ".join(f"w{i}" for i in range(30)), *["again and again\r", "once more "] * 10])
+    rows = [(1, f"read more\n{long}\nread more"), (2, stutter), (3, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = {r.doc_id: r for r in quality_rules.judge(docs, [quality_rules.RULES[-1]]).collect()}
+    assert {i: r.dup_line_chars for i, r in judged.items()} == {1: 8, 2: 9 * (13 + 8), 3: 0}
+    assert {i: r.rejected_by for i, r in judged.items()} == {1: None, 2: "repeated_lines", 3: None}
+    assert {r.doc_id for r in quality_rules.apply_rules(docs).collect()} == {1, 3}
+
+
 def test_rules_that_reject_most_per_second_come_first(docs):
     never = quality_rules.Rule("never", lambda m: m["n_repeat_words"] < 0)
     ordered = quality_rules.order_rules(docs, [never, *quality_rules.BASE_RULES])
