@@ -1,23 +1,27 @@
-"""A quality classifier: a factorisation machine over words and text structure.
+"""A quality classifier: a factorisation machine over words, text structure and metadata.
 
-A text is described by its hashed words, weighted by how often it has them, and
-by measures of its structure and size in steps of a factor.  Besides a weight,
+A text is described by its hashed words, weighted by how often it has them, by
+measures of its structure and size in steps of a factor, and by the values of
+the metadata columns that the machine is fitted with.  Besides a weight,
 each feature has a short vector, and every pair of features in a text adds the
 product of their vectors: ``half the square of the sum less the sum of the
 squares``, so pairs cost no more than the features themselves.
 
-Edge cases: a null or empty text is scored by its structure alone; equal texts
-get equal scores; extra columns are kept; without any label every score is 0.5.
+Edge cases: a null or empty text is scored by its structure and metadata alone;
+equal texts with equal metadata get equal scores; a missing metadata value is a
+value of its own; extra columns are kept; without any label every score is 0.5.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from landfall.llm.tokens import DIGIT, LETTER, NOT_SPACE, blocks, byte_table
 from landfall.session import ship_package
@@ -36,6 +40,9 @@ COUNTED = (
 )
 #: Measures of a text: the counted bytes, words, distinct words, and words equal to the one before.
 MEASURES = len(COUNTED) + 3
+#: Features that the values of metadata columns are hashed to, after those of words and measures.
+METADATA_SLOTS = 1 << 12
+FIRST_SLOT = (1 << WORD_BITS) + MEASURES * LEVELS
 
 
 @dataclass
@@ -53,9 +60,23 @@ class Examples:
         return Examples(self.ids[at], self.values[at], firsts)
 
 
-def describe(texts: list[str | None]) -> Examples:
-    """The features of each text; a text cut over blocks is put together again."""
+def metadata_slots(docs: DataFrame, names: Sequence[str]) -> Column:
+    """The feature of each metadata column's value: numbers in steps of a factor, others as they are."""
+
+    def slot(name: str) -> Column:
+        value = [docs[name].cast("string")]
+        if isinstance(docs.schema[name].dataType, NumericType):
+            number = docs[name].cast("double")
+            value = [F.signum(number), F.floor(F.log2(1 + F.abs(number)) * 2)]
+        return F.pmod(F.xxhash64(F.lit(name), *value), F.lit(METADATA_SLOTS)).cast("int")
+
+    return F.array(*map(slot, names)).cast("array<int>")
+
+
+def describe(texts: list[str | None], metadata: Sequence[Sequence[int]] | None = None) -> Examples:
+    """The features of each text and its metadata slots; a text cut over blocks is put together again."""
     n = len(texts)
+    slots = np.array([[]] * n if metadata is None else [list(m) for m in metadata], np.int64).reshape(n, -1)
     counts = np.zeros((MEASURES, n))
     sizes = np.zeros(n)
     keys, amounts = [np.zeros(0, np.int64)], [np.zeros(0)]
@@ -85,9 +106,9 @@ def describe(texts: list[str | None]) -> Examples:
     levels = np.log2(1 + shares * 4095) * (LEVELS / 12.01)
     levels[-3] = np.log2(1 + counts[-3]) / 2
     structure = (1 << WORD_BITS) + np.arange(MEASURES)[:, None] * LEVELS + np.clip(levels, 0, LEVELS - 1).astype(np.int64)
-    ids = np.concatenate([found & ((1 << WORD_BITS) - 1), structure.T.ravel()])
-    values = np.concatenate([often / length[row], np.ones(MEASURES * n)])
-    owner = np.concatenate([row, np.repeat(np.arange(n), MEASURES)])
+    ids = np.concatenate([found & ((1 << WORD_BITS) - 1), structure.T.ravel(), FIRST_SLOT + slots.ravel()])
+    values = np.concatenate([often / length[row], np.ones(MEASURES * n + slots.size)])
+    owner = np.concatenate([row, np.repeat(np.arange(n), MEASURES), np.repeat(np.arange(n), slots.shape[1])])
     order = np.argsort(owner, kind="stable")
     return Examples(ids[order], values[order].astype(np.float32), np.searchsorted(owner[order], np.arange(n)))
 
@@ -97,6 +118,8 @@ class Machine:
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
+    #: The metadata columns it was fitted with.
+    metadata: tuple[str, ...] = ()
 
     def sums(self, x: Examples) -> tuple[np.ndarray, np.ndarray]:
         """The score of each text before the logistic curve, and its sum of vectors."""
@@ -106,24 +129,32 @@ class Machine:
         squares = np.add.reduceat((parts**2).sum(1), x.firsts)
         return self.bias + linear + 0.5 * ((total**2).sum(1) - squares), total
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """The chance of label 1 for each text."""
+    def score(self, texts: list[str | None], metadata: Sequence[Sequence[int]] | None = None) -> np.ndarray:
+        """The chance of label 1 for each text with its metadata slots."""
         if not texts:
             return np.zeros(0)
-        return 1 / (1 + np.exp(-np.clip(self.sums(describe(texts))[0], -30, 30).astype(float)))
+        return 1 / (1 + np.exp(-np.clip(self.sums(describe(texts, metadata))[0], -30, 30).astype(float)))
 
 
-def fit_machine(texts: list[str | None], labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.05, penalty: float = 1e-4) -> Machine:
+def fit_machine(
+    texts: list[str | None],
+    labels: np.ndarray,
+    epochs: int = 12,
+    batch: int = 64,
+    rate: float = 0.05,
+    penalty: float = 1e-4,
+    metadata: Sequence[Sequence[int]] | None = None,
+) -> Machine:
     """A machine fitted to labelled texts by logistic loss, with Adagrad steps."""
     random = np.random.default_rng(7)
-    size = (1 << WORD_BITS) + MEASURES * LEVELS
+    size = FIRST_SLOT + METADATA_SLOTS
     machine = Machine(0.0, np.zeros(size, np.float32), random.normal(0, 0.02, (size, FACTORS)).astype(np.float32))
     if not len(texts):
         machine.vectors[:] = 0
         return machine
     share = np.clip(labels.mean(), 0.01, 0.99)
     machine.bias = float(np.log(share / (1 - share)))
-    examples = describe(texts)
+    examples = describe(texts, metadata)
     seen_w, seen_v = np.full(size, 1e-3, np.float32), np.full((size, FACTORS), 1e-3, np.float32)
     for _ in range(epochs):
         order = random.permutation(len(texts))
@@ -146,22 +177,37 @@ def fit_machine(texts: list[str | None], labels: np.ndarray, epochs: int = 12, b
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows: int = 6000
+    docs: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    label: str = "quality",
+    rows: int = 6000,
+    metadata: Sequence[str] = (),
 ) -> Machine:
-    """A machine fitted to at most ``rows`` labelled texts, those with the smallest hashes of their keys."""
+    """A machine fitted to at most ``rows`` labelled texts, those with the smallest hashes of their keys.
+
+    The values of the ``metadata`` columns are features like the words, and pair with them.
+    """
     known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
     chosen = known.orderBy(F.xxhash64(F.col("_key").cast("string")), "_key", "_label").limit(rows)
-    found = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(key, text, "_label").collect()
-    found.sort(key=lambda r: (r[0], r[2], r[1] or ""))
-    return fit_machine([r[1] for r in found], np.array([r[2] for r in found], float))
+    described = docs.select(key, text, metadata_slots(docs, metadata).alias("_slots"))
+    found = described.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(key, text, "_label", "_slots").collect()
+    found.sort(key=lambda r: (r[0], r[2], r[1] or "", r[3]))
+    machine = fit_machine([r[1] for r in found], np.array([r[2] for r in found], float), metadata=[r[3] for r in found])
+    machine.metadata = tuple(metadata)
+    return machine
 
 
 def with_quality(docs: DataFrame, machine: Machine, text: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the chance that a text is of good quality."""
+    """``docs`` with ``score``, the chance that a text is of good quality.
+
+    ``docs`` needs the metadata columns that the machine was fitted with.
+    """
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(machine.score([t if isinstance(t, str) else None for t in texts]))
+    def score(texts: pd.Series, slots: pd.Series) -> pd.Series:
+        return pd.Series(machine.score([t if isinstance(t, str) else None for t in texts], list(slots)))
 
-    return docs.withColumn("score", score(F.col(text)))
+    return docs.withColumn("score", score(F.col(text), metadata_slots(docs, machine.metadata)))

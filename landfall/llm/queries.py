@@ -130,8 +130,9 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of each document, learned from the labels that are not held out."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    machine = quality_model.fit_quality(docs, read_table(spark, sf_dir, "labels").where(~_held_out()))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "n_chars")
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
+    machine = quality_model.fit_quality(docs, labels, metadata=["n_chars"])
     scored = quality_model.with_quality(docs, machine)
     return scored.select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
