@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import (
     decontamination,
+    fill_middle,
     language,
     mixing,
     personal_data,
@@ -150,3 +151,18 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def fill_in_middle_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut between lines and rearranged, and that it can be put together again."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    made = fill_middle.rearrange(docs)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

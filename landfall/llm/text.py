@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -35,3 +35,11 @@ def lower_ascii(text: Column) -> Column:
     """A text with A-Z in lower case and every other character as it is."""
     all_ascii = F.octet_length(text) == F.length(text)
     return F.when(all_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
+
+
+def carried(docs: DataFrame, replaced: Collection[str] = ()) -> list[Column]:
+    """The columns of ``docs`` out of a struct named ``row``, but for those that results replace.
+
+    Operators carry input rows in that struct, so their own columns clash with none of the input's.
+    """
+    return [F.col("row")[name].alias(name) for name in docs.columns if name not in replaced]
