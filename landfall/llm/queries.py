@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import (
     decontamination,
+    divergence,
     fill_middle,
     language,
     mixing,
@@ -18,6 +19,7 @@ from landfall.llm import (
     secret_scan,
     sharding,
     simhash,
+    site_tree,
     spans,
     warc,
 )
@@ -166,3 +168,14 @@ def fill_in_middle_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that are typical of each."""
+    return divergence.compare_sources(read_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    found = site_tree.extract_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
