@@ -1,8 +1,8 @@
 """Which sources of a language use words differently, and which words make the difference.
 
 One pass reads the documents.  Each task counts terms in memory until a block is
-full, and passes the block on as a run sorted by term.  Runs are dealt to shards
-by a hash of language and term; Spark's sort merges the runs of a shard, and the
+full, and passes the block on as runs sorted by term, one for each source.  Runs
+are dealt to shards by a hash of language and term; Spark's sort merges the runs of a shard, and the
 counts of equal terms are added as they stream by.  That gives one row for each
 term with its count in every source that has it.
 
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from landfall.session import materialize, ship_package
 
 #: A block is full at so many counted terms, or after so many bytes of text.
-BLOCK_TERMS = 250_000
+BLOCK_TERMS = 600_000
 BLOCK_BYTES = 64 << 20
 #: Bytes of a text that are split into terms at once.
 PIECE_BYTES = 1 << 20
@@ -45,19 +45,20 @@ TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 e
 
 RUN = pa.schema([("lang", pa.string()), ("term", pa.string()), ("source", pa.string()), ("count", pa.int64()), ("docs", pa.int64())])
 RUN_SQL = "lang string, term string, source string, count long, docs long"
-PLACE = ["lang", "term", "source"]
+#: Terms differ early, so Spark sorts mostly by the first bytes.
+PLACE = ["term", "lang", "source"]
 POSTINGS = "lang string, term string, sources array<string>, counts array<long>"
 PARTS = "lang string, source string, part string, item string, value long"
 
 
-def _term_pieces(text: bytes) -> Iterator[list[bytes]]:
-    """The terms of a text, some at a time."""
+def _term_pieces(text: bytes) -> Iterator[tuple[list[bytes], int]]:
+    """The terms of a text, some at a time, with the bytes they were taken from."""
     text = text.translate(TERM_BYTES)
     begin = 0
     while begin < len(text):
         end = text.find(b" ", begin + PIECE_BYTES) if begin + PIECE_BYTES < len(text) else -1
         end = len(text) if end < 0 else end
-        yield text[begin:end].split()
+        yield text[begin:end].split(), end - begin
         begin = end
 
 
@@ -73,17 +74,20 @@ class _Block:
     def full(self) -> bool:
         return self.terms >= BLOCK_TERMS or self.bytes >= BLOCK_BYTES
 
-    def run(self) -> Iterator[pa.RecordBatch]:
-        """The block in order of language, term and source."""
-        rows = sorted(
-            (lang, term, source, count, self.docs[lang, source][term])
-            for (lang, source), counts in self.counts.items()
-            for term, count in counts.items()
-        )
-        for begin in range(0, len(rows), RUN_ROWS):
-            lang, term, source, count, docs = zip(*rows[begin : begin + RUN_ROWS], strict=True)
-            columns = [pa.array(lang), pa.array(term, pa.binary()).cast(pa.string()), pa.array(source), pa.array(count), pa.array(docs)]
-            yield pa.RecordBatch.from_arrays(columns, schema=RUN)
+    def runs(self) -> Iterator[pa.RecordBatch]:
+        """The terms of each source in order."""
+        for (lang, source), counts in self.counts.items():
+            docs, ordered = self.docs[lang, source], sorted(counts)
+            for begin in range(0, len(ordered), RUN_ROWS):
+                terms = ordered[begin : begin + RUN_ROWS]
+                columns = {
+                    "lang": pa.repeat(lang, len(terms)),
+                    "term": pa.array(terms, pa.binary()).cast(pa.string()),
+                    "source": pa.repeat(source, len(terms)),
+                    "count": np.fromiter(map(counts.__getitem__, terms), np.int64, len(terms)),
+                    "docs": np.fromiter(map(docs.__getitem__, terms), np.int64, len(terms)),
+                }
+                yield pa.RecordBatch.from_pydict(columns, schema=RUN)
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,23 +96,23 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, source, text in zip(*map(batch.column, ("lang", "source", "text")), strict=True):
             group = lang.as_py(), source.as_py()
-            seen = {b""}
+            seen, first = {b""}, block
             block.counts[group][b""] += 0
-            for terms in _term_pieces(text.as_buffer().to_pybytes()):
+            for terms, size in _term_pieces(text.as_buffer().to_pybytes()):
                 counts = block.counts[group]
                 known = len(counts)
                 counts.update(terms)
                 seen.update(terms)
                 block.terms += len(counts) - known
-                block.bytes += PIECE_BYTES if len(terms) > RUN_ROWS else sum(map(len, terms))
+                block.bytes += size
                 if block.full:
-                    yield from block.run()
+                    yield from block.runs()
                     block = _Block()
-            # A term counted in an earlier block still needs a row for its document.
-            for term in seen - block.counts[group].keys():
-                block.counts[group][term] += 0
+            if block is not first:  # terms counted in an earlier block still need a row for their document
+                for term in seen - block.counts[group].keys():
+                    block.counts[group][term] += 0
             block.docs[group].update(seen)
-    yield from block.run()
+    yield from block.runs()
 
 
 def _firsts(rows: pa.Table, names: list[str]) -> np.ndarray:
@@ -125,14 +129,14 @@ def _added_up(rows: pa.Table) -> pa.Table:
     """Sorted rows with one for each language, term and source."""
     firsts = _firsts(rows, PLACE)
     sums = [pa.array(np.add.reduceat(rows[name].to_numpy(), firsts)) for name in ("count", "docs")]
-    return pa.table([*(rows[name].take(pa.array(firsts)) for name in PLACE), *sums], schema=RUN)
+    return pa.table([*(rows[name].take(pa.array(firsts)) for name in RUN.names[:3]), *sums], schema=RUN)
 
 
 def _merge(least_docs: int):
     """Adds up the sorted rows of a shard, and passes on terms of enough documents and all markers."""
 
     def finish(rows: pa.Table) -> pa.RecordBatch:
-        firsts = _firsts(rows, ["lang", "term"])
+        firsts = _firsts(rows, ["term", "lang"])
         lengths = np.diff(firsts, append=len(rows))
         marker = pc.equal(rows["term"].take(pa.array(firsts)), "").to_numpy()
         kept = (np.add.reduceat(rows["docs"].to_numpy(), firsts) >= least_docs) | marker
@@ -147,7 +151,7 @@ def _merge(least_docs: int):
         for batch in batches:
             if len(batch):
                 rows = _added_up(pa.concat_tables([held, pa.Table.from_batches([batch]).cast(RUN)]))
-                last = int(_firsts(rows, ["lang", "term"])[-1])  # this term may go on in the next batch
+                last = int(_firsts(rows, ["term", "lang"])[-1])  # this term may go on in the next batch
                 held = rows.slice(last)
                 if last:
                     yield finish(rows.slice(0, last))
@@ -171,7 +175,7 @@ def term_postings(
         return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(name)
 
     runs = docs.select(filled(lang, "lang"), filled(source, "source"), filled(text, "text")).mapInArrow(_index, RUN_SQL)
-    shards = runs.repartition("lang", "term").sortWithinPartitions(*PLACE)
+    shards = runs.repartition("term", "lang").sortWithinPartitions(*PLACE)
     return materialize(shards.mapInArrow(_merge(least_docs), POSTINGS), "term-postings")
 
 
