@@ -18,12 +18,12 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import zipread
 from landfall.functions.columns import is_folder_name, size_mib
-from landfall.session import ship_package
+from landfall.session import materialize, ship_package
 from landfall.sources.store import archive_bodies
 
 SCAN_SCHEMA = (
@@ -81,7 +81,7 @@ def _archive_input(archives: DataFrame, id_col: str, body_col: str) -> DataFrame
     return archives.select(F.col(id_col).cast("string").alias("url"), F.col(body_col).alias("body"))
 
 
-def _scan_partition(digest: bool, on_error: str, folder: str | None = None):
+def _scan_partition(digest: bool, on_error: str, folder: str | None = None, most_bytes: float = float("inf")):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = {name: [] for name, _ in _SCAN_FIELDS}
 
@@ -108,6 +108,7 @@ def _scan_partition(digest: bool, on_error: str, folder: str | None = None):
                     infos = list(zipread.entries(archive))
                     emit(url=url, entry_count=len(infos))
                     pending = []
+                    whole = sum(info.file_size for _, info, _ in infos) <= most_bytes
                     for index, info, name in infos:
                         is_folder = name.endswith("/")
                         row = dict(
@@ -117,7 +118,9 @@ def _scan_partition(digest: bool, on_error: str, folder: str | None = None):
                             member_name=name,
                             is_folder=is_folder,
                         )
-                        if digest and not is_folder:
+                        if not whole:
+                            row.update(size_bytes=info.file_size)  # as declared; read later, by several tasks
+                        elif digest and not is_folder:
                             try:
                                 size, sha = zipread.digest_member(archive, info)
                                 row.update(readable=True, size_bytes=size, sha256=sha)
@@ -189,10 +192,72 @@ def scan_archives(
     )
 
 
-def scan_stored_archives(paths: DataFrame, folder: str) -> DataFrame:
-    """:func:`scan_archives` for archives at the paths ``url`` below ``folder``, opened in place."""
-    ship_package(paths.sparkSession)
-    return paths.select("url").mapInArrow(_scan_partition(True, "record", folder), SCAN_SCHEMA)
+#: An archive that expands to more is read by several tasks.
+BYTES_PER_SCAN = 256 << 20
+_DIGEST_SQL = "url string, member_index int, readable boolean, size_bytes long, sha256 string, member_error string"
+_DIGEST_ARROW = pa.schema([f for f in _SCAN_ARROW if f.name in ("url", "member_index", "readable", "size_bytes", "sha256", "member_error")])
+
+
+def _digest_ranges(folder: str):
+    """Digests the files of an archive from entry ``first`` to entry ``last``."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = zip(batch.column("first").to_pylist(), batch.column("last").to_pylist(), strict=True)
+            for (url, body), (first, last) in zip(archive_bodies(batch, folder), spans, strict=True):
+                rows = []
+                with zipread.open_archive(body) as archive:
+                    for index, info, name in list(zipread.entries(archive))[first : last + 1]:
+                        if name.endswith("/"):
+                            continue
+                        row = {"url": url, "member_index": index, "readable": True}
+                        try:
+                            row["size_bytes"], row["sha256"] = zipread.digest_member(archive, info)
+                        except zipread.MemberError as exc:
+                            row.update(readable=False, member_error=str(exc))
+                        rows.append(row)
+                yield pa.RecordBatch.from_pylist(rows, schema=_DIGEST_ARROW)
+
+    return digest
+
+
+def by_bytes(files: DataFrame, most_bytes: int) -> Column:
+    """A number for each run of an archive's files that has about ``most_bytes``."""
+    so_far = Window.partitionBy("url").orderBy("member_index").rowsBetween(Window.unboundedPreceding, -1)
+    return F.floor(F.coalesce(F.sum("size_bytes").over(so_far), F.lit(0)) / most_bytes).alias("part")
+
+
+def scan_stored_archives(archives: DataFrame, folder: str, most_bytes: int = BYTES_PER_SCAN) -> DataFrame:
+    """:func:`scan_archives` for archives that lie at ``path`` below ``folder``, opened in place; a stored table.
+
+    An archive that expands to more than ``most_bytes`` is read by several tasks,
+    each taking a run of its entries.
+    """
+    spark = archives.sparkSession
+    ship_package(spark)
+    located = archives.select("url", "path")
+    scan = materialize(located.mapInArrow(_scan_partition(True, "record", folder, most_bytes), SCAN_SCHEMA), "scan")
+    # Only files of large archives have a size, but were not read.
+    unread = F.col("size_bytes").isNotNull() & F.col("readable").isNull()
+    large = scan.where(unread)
+    if large.isEmpty():
+        return scan
+    runs = (
+        large.select("url", "member_index", "size_bytes", by_bytes(large, most_bytes))
+        .groupBy("url", "part")
+        .agg(F.min("member_index").alias("first"), F.max("member_index").alias("last"))
+    )
+    runs = materialize(runs.join(located, "url"), "scan-runs")
+    digests = materialize(runs.repartition(runs.count(), "url", "part").mapInArrow(_digest_ranges(folder), _DIGEST_SQL), "scan-digests")
+    entries = large.drop("readable", "size_bytes", "sha256", "member_error", "name_count", "last_of_name")
+    readable = Window.partitionBy("url", "member_name", F.col("readable"))
+    marked = entries.join(digests, ["url", "member_index"], "left").withColumns(
+        {
+            "name_count": F.when(F.col("readable"), F.count(F.lit(1)).over(readable).cast("int")),
+            "last_of_name": F.when(F.col("readable"), F.col("member_index") == F.max("member_index").over(readable)),
+        }
+    )
+    return scan.where(~unread).unionByName(marked.select(*scan.columns))
 
 
 def entry_rows(scan: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ changes nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from landfall.operators import fetch, writes
 from landfall.operators.joins import stored_side
 from landfall.operators.keys import resolve_clashes
 from landfall.plans.landing import Landing
-from landfall.session import materialize
+from landfall.session import materialize, work_dir
 from landfall.sources import store
 
 ERROR_COLUMNS = ("request_id", "stage", "status_code", "member_index", "member_name")
@@ -36,19 +37,25 @@ class LandingResult:
     """What a run leaves behind.
 
     ``listing``: every store object afterwards (object_key, size_bytes,
-    size_mib, sha256).  ``errors``: one row per failure (request_id, stage,
+    size_mib, sha256), taken when it is first asked for.  ``errors``: one row per failure (request_id, stage,
     status_code, member_index, member_name).  ``writes``: one row per write
     made (url, member_index, object_key, size_bytes, sha256, status, error).
     """
 
-    listing: DataFrame
+    store_root: str
     errors: DataFrame
     writes: DataFrame
 
+    @cached_property
+    def listing(self) -> DataFrame:
+        """Objects that this run wrote are not read again."""
+        written = self.writes.where(F.col("status") == "written")
+        return store_listing(written.sparkSession, self.store_root, written)
 
-def store_listing(spark: SparkSession, root: str) -> DataFrame:
-    """The whole store: object_key, size_bytes, size_mib, sha256."""
-    return store.list_objects(spark, root, digest=True).select(
+
+def store_listing(spark: SparkSession, root: str, known: DataFrame | None = None) -> DataFrame:
+    """The whole store: object_key, size_bytes, size_mib, sha256 (``known`` digests are not taken again)."""
+    return store.list_objects(spark, root, digest=True, known=known).select(
         "object_key", "size_bytes", size_mib("size_bytes").alias("size_mib"), "sha256"
     )
 
@@ -78,34 +85,28 @@ def _check_archives(landing: Landing) -> None:
         raise LandingError(f"unreadable {where} request {request}: {row['error']}")
 
 
-def write_winners(
-    winners: DataFrame,
-    store_root: str,
-    archives: DataFrame | None = None,
-    folder: str | None = None,
-    existing: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
+def write_winners(winners: DataFrame, store_root: str, archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the last write of each key, unless it clashes with the store or an earlier write.
 
-    The files come from ``archives`` (url, body), or from the archives in
-    ``folder``, whose paths ``url`` names.  ``existing`` has the stored keys that
-    may clash, by default all that the store lists.  Returns ``winners``, a stored table,
-    with ``decision``, and one row per write made.
+    The files come from ``archives`` (url, and path below ``folder``), opened where
+    they lie; a large archive is unpacked by several tasks.  Only the keys to be
+    written and their folders are looked up in the store.  Returns ``winners``, a
+    stored table, with ``decision``, and one row per write made.
     """
-    if existing is None:
-        existing = store.store_keys(winners.sparkSession, store_root)
+    spark = winners.sparkSession
+    store.ensure_root(store_root)
+    existing = materialize(store.keys_around(winners, store_root), "stored-keys")
     decided = materialize(resolve_clashes(winners, existing), "decisions")
+    chosen = decided.where(F.col("decision") == "write")
     picks = stored_side(
-        decided.where(F.col("decision") == "write")
-        .groupBy("url")
-        .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"))
+        chosen.select("url", "member_index", "object_key", "size_bytes", arch.by_bytes(chosen, store.BYTES_PER_TASK))
+        .groupBy("url", "part")
+        .agg(F.collect_list(F.struct("member_index", "object_key")).alias("picks"), F.sum("size_bytes").alias("size_bytes"))
+        .join(archives.select("url", "path"), "url")
     )
-    if archives is None:
-        assignments = picks.repartition(store.tasks_for(winners.sparkSession, picks.count()), "url")
-    else:
-        # Archives that lost all their keys go before any body is shuffled.
-        assignments = archives.join(picks.select("url"), "url", "left_semi").join(picks, "url")
-    return decided, materialize(store.land_members(assignments, store_root, folder), "writes")
+    rows, size = picks.agg(F.count(F.lit(1)), F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
+    spread = picks.repartition(store.tasks_for(spark, rows, size), "url", "part")
+    return decided, materialize(store.land_members(spread, store_root, folder), "writes")
 
 
 def unwritten(decided: DataFrame, written: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def unwritten(decided: DataFrame, written: DataFrame) -> DataFrame:
 
 
 def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingResult:
-    """Run a landing into ``store_root`` and list the store afterwards.
+    """Run a landing into ``store_root``.
 
     Every fetch is decided before the first write.  With ``strict=True`` any
     failed request stops the run before anything is written, and so does an
@@ -125,15 +126,15 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
     in write order, a write whose key clashes as file and folder with a key
     already in the store is skipped.  Nothing is deleted.
     """
-    spark = landing.manifest.sparkSession
     landing.durable = True
+    landing.folder = landing.folder or work_dir(landing.manifest.sparkSession, "bodies")
     if strict:
         _check_fetches(landing)
     store.ensure_root(store_root)
     if strict:
         _check_archives(landing)
 
-    decided, written = write_winners(materialize(landing.winners, "winners"), store_root, landing.archives)
+    decided, written = write_winners(materialize(landing.winners, "winners"), store_root, landing.archives, landing.folder)
     if strict:
         failed = written.where(F.col("status") != "written").limit(1).collect()
         if failed:
@@ -154,7 +155,7 @@ def land(landing: Landing, store_root: str, *, strict: bool = False) -> LandingR
         )
         .select(*ERROR_COLUMNS)
     )
-    return LandingResult(listing=store_listing(spark, store_root), errors=errors, writes=written)
+    return LandingResult(store_root, errors=errors, writes=written)
 
 
 def ingest_archives(
@@ -215,13 +216,12 @@ def land_stored_archives(
     'member' or 'key'), ``member_index`` and ``member_name``.
     """
     listing = store.walk_tree(spark, folder)
-    paths = store.spread_files(listing).select(F.col("object_key").alias("url"))
-    scan = materialize(arch.scan_stored_archives(paths, folder), "scan")
+    archives = listing.select(F.col("object_key").alias("url"), F.col("object_key").alias("path"), "size_bytes")
+    scan = arch.scan_stored_archives(store.spread_files(archives, "url"), folder)
     files = writes.readable_files(scan, prefix)
     safe = files.where(~F.col("unsafe")).drop("unsafe")
-    names = listing.select(F.col("object_key").alias("url"))
-    winners = materialize(writes.last_writes(names, safe, order=("url",)), "winners")
-    decided, written = write_winners(winners, store_root, folder=folder)
+    winners = materialize(writes.last_writes(archives, safe, order=("url",)), "winners")
+    decided, written = write_winners(winners, store_root, archives, folder)
     member = ("url", "member_index", "member_name")
     refused = files.where("unsafe").select(*member).unionByName(unwritten(decided, written).select(*member))
     errors = (
@@ -229,7 +229,7 @@ def land_stored_archives(
         .select("url", F.col("kind").alias("stage"), "member_index", "member_name")
         .unionByName(refused.withColumn("stage", F.lit("key")))
     )
-    return LandingResult(listing=store_listing(spark, store_root), errors=errors, writes=written)
+    return LandingResult(store_root, errors=errors, writes=written)
 
 
 def unchanged_urls(headers: DataFrame, log: DataFrame) -> DataFrame:

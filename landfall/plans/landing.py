@@ -20,6 +20,7 @@ from landfall.operators import fetch, writes
 from landfall.operators.joins import salted_expand, stored_side
 from landfall.operators.requests import distinct_requests
 from landfall.session import materialize
+from landfall.sources import store
 
 #: Outcome of a request, in the order a run decides it.
 OUTCOMES = ("invalid_url", "transport_failure", "rejected", "bad_archive", "landed")
@@ -36,6 +37,9 @@ class Landing:
     so reports that use them in several branches never decompress an
     archive twice, and the small sides of joins that
     would move archive bodies are broadcast after a size check.
+
+    With ``folder``, bodies are filed there and every later stage opens them in
+    place: no row holds an archive, and no shuffle moves one.
     """
 
     def __init__(
@@ -45,11 +49,13 @@ class Landing:
         *,
         prefix: str = RAW_PREFIX,
         durable: bool = False,
+        folder: str | None = None,
     ):
         self.manifest = manifest
         self.web = web
         self.prefix = prefix
         self.durable = durable
+        self.folder = folder
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -58,7 +64,9 @@ class Landing:
 
     @cached_property
     def responses(self) -> DataFrame:
-        """One response per url: url, status_code, body, failure."""
+        """One response per url: url, status_code, failure, and its body, or the path of its file."""
+        if self.folder is not None:
+            return fetch.stored_responses(self.requests, self.web, self.folder)
         return fetch.responses(self.requests, self.web)
 
     @cached_property
@@ -74,17 +82,22 @@ class Landing:
 
     @cached_property
     def archives(self) -> DataFrame:
-        """Bodies of the accepted urls, one row per url: url, body.
+        """Archives of the accepted urls, one row per url: url, and body or path.
 
         The set of accepted urls is broadcast when its size is checked to be
         small, so archive bodies are read in place and never shuffled.
         """
+        if self.folder is not None:
+            found = self.responses.where(fetch.is_accepted()).select("url", "path", "body_bytes")
+            return stored_side(found.join(self.accepted.select("url").distinct(), "url", "left_semi"))
         urls = stored_side(self.accepted.select("url").distinct())
         return self.responses.where(fetch.is_accepted()).select("url", "body").join(urls, "url", "left_semi")
 
     @cached_property
     def scan(self) -> DataFrame:
         """Archive and entry rows of every accepted archive (digested)."""
+        if self.folder is not None:
+            return arch.scan_stored_archives(store.spread_files(self.archives, "url", "body_bytes"), self.folder)
         scan = arch.scan_archives(self.archives, digest=True)
         return materialize(scan, "scan") if self.durable else scan
 

@@ -6,15 +6,14 @@ reserved folder :data:`RESERVED` and are then moved into place, so a retried
 or interrupted task never leaves a partial object under a real key.  Nothing
 is ever deleted or cleared; writing a key replaces only that object.
 
-Listing is a Python data source (format ``landfall_objects``) whose input
-partitions are the root's top-level entries, so executors list the tree in
-parallel and read no content unless a digest is asked for.
+Listing walks the tree in rounds, the folders of a round spread over tasks, and reads no content unless a digest is asked for.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -22,18 +21,15 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from landfall.functions import zipread
 from landfall.functions.columns import key_ancestors
-from landfall.session import ship_package
+from landfall.session import materialize, ship_package
 
 #: Folder under the root that holds in-flight writes; never a key, never listed.
 RESERVED = ".landfall-tmp"
 
-#: Top-level files listed per input partition.
-FILES_PER_PARTITION = 2048
-
 WRITE_SCHEMA = "object_key string, size_bytes long, sha256 string, status string, error string"
 LAND_SCHEMA = (
     "url string, member_index int, object_key string, size_bytes long, sha256 string, "
@@ -92,7 +88,7 @@ def require_root(root: str) -> None:
         raise FileNotFoundError(f"store root does not exist: {root}")
 
 
-class _Putter:
+class Putter:
     """Writes objects under one root from inside a task."""
 
     def __init__(self, root: str):
@@ -156,7 +152,7 @@ def _bytes_filler(data: bytes):
 
 def _write_partition(root: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        putter = _Putter(root)
+        putter = Putter(root)
         for batch in batches:
             out = {name: [] for name in _WRITE_ARROW.names}
             keys = batch.column("object_key").to_pylist()
@@ -191,20 +187,23 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
 
 
 def archive_bodies(batch: pa.RecordBatch, folder: str | None) -> Iterator[tuple[str, bytes | BinaryIO | None]]:
-    """Each archive of a batch: its ``url``, and its ``body`` or, with a folder, the open file at that path."""
+    """Each archive of a batch: its ``url``, and its ``body`` or, with a folder, the open file at its ``path``."""
     if folder is None:
         for url, body in zip(batch.column("url"), batch.column("body"), strict=True):
             yield url.as_py(), body.as_py()
         return
     fs, base = filesystem(folder)
-    for path in batch.column("url").to_pylist():
+    for url, path in zip(batch.column("url").to_pylist(), batch.column("path").to_pylist(), strict=True):
+        if path is None:
+            yield url, None
+            continue
         with fs.open_input_file(f"{base}/{path}") as body:
-            yield path, body
+            yield url, body
 
 
 def _land_partition(root: str, folder: str | None):
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        putter = _Putter(root)
+        putter = Putter(root)
         for batch in batches:
             picks = batch.column("picks").to_pylist()
             for i, (url, body) in enumerate(archive_bodies(batch, folder)):
@@ -238,79 +237,17 @@ def land_members(assignments: DataFrame, root: str, folder: str | None = None) -
     """Stream chosen archive members straight into the store; lazy.
 
     ``assignments`` has one row per archive: ``url``, ``body`` and ``picks``,
-    an array of (member_index, object_key).  With ``folder``, ``url`` is the
-    path of an archive below it, which is opened in place, and ``body`` is not
-    needed.  Each member is decompressed in chunks into a temporary file and moved under its key, so member content
+    an array of (member_index, object_key).  With ``folder``, ``path`` is where
+    the archive lies below it, and takes the place of ``body``.  Each member is decompressed in chunks into a temporary file and moved under its key, so member content
     never becomes a Spark row.  Returns one row per pick: url, member_index,
     object_key, size_bytes, sha256, status, error.
     """
     ensure_root(root)
     ship_package(assignments.sparkSession)
-    needed = ["url", "picks"] if folder is not None else ["url", "body", "picks"]
+    needed = ["url", "path", "picks"] if folder is not None else ["url", "body", "picks"]
     return assignments.select(*needed).mapInArrow(_land_partition(root, folder), LAND_SCHEMA)
 
 
-#: With content, top-level files are packed into partitions of about this many bytes.
-BYTES_PER_PARTITION = 128 << 20
-
-
-class _ListPartition(InputPartition):
-    def __init__(self, folder: str | None, files: list[tuple[str, int]]):
-        super().__init__(folder)
-        self.folder = folder
-        self.files = files
-
-
-class _ObjectReader(DataSourceReader):
-    def __init__(self, root: str, digest: bool, content: bool):
-        self.root = root
-        self.digest = digest
-        self.content = content
-
-    def partitions(self):
-        fs, base = filesystem(self.root)
-        if fs.get_file_info(base).type != pafs.FileType.Directory:
-            raise FileNotFoundError(f"store root does not exist: {self.root}")
-        parts: list[InputPartition] = []
-        files: list[tuple[str, int]] = []
-        held = 0
-        for info in fs.get_file_info(pafs.FileSelector(base, recursive=False)):
-            name = info.path[len(base) + 1 :]
-            if info.type == pafs.FileType.Directory:
-                if name != RESERVED:
-                    parts.append(_ListPartition(name, []))
-            elif info.type == pafs.FileType.File:
-                files.append((name, info.size))
-                held += info.size if self.content else 0
-                if len(files) >= FILES_PER_PARTITION or held >= BYTES_PER_PARTITION:
-                    parts.append(_ListPartition(None, files))
-                    files, held = [], 0
-        if files or not parts:
-            parts.append(_ListPartition(None, files))
-        return parts
-
-    def read(self, partition: _ListPartition):
-        fs, base = filesystem(self.root)
-        if partition.folder is None:
-            found = partition.files
-        else:
-            selector = pafs.FileSelector(f"{base}/{partition.folder}", recursive=True)
-            found = [
-                (info.path[len(base) + 1 :], info.size)
-                for info in fs.get_file_info(selector)
-                if info.type == pafs.FileType.File
-            ]
-        for key, size in found:
-            if self.content:
-                with fs.open_input_stream(f"{base}/{key}") as src:
-                    data = src.read()
-                yield key, len(data), hashlib.sha256(data).hexdigest() if self.digest else None, data
-            elif self.digest:
-                yield key, size, _file_digest(fs, f"{base}/{key}")
-            else:
-                yield key, size, None
-
-
 def _file_digest(fs: pafs.FileSystem, path: str) -> str:
     h = hashlib.sha256()
     with fs.open_input_stream(path) as src:
@@ -337,7 +274,7 @@ class _ObjectWriter(DataSourceWriter):
         self.root = root
 
     def write(self, rows) -> WriterCommitMessage:
-        putter = _Putter(self.root)
+        putter = Putter(self.root)
         written = 0
         refused: list[tuple[str, str]] = []
         for row in rows:
@@ -359,21 +296,13 @@ class _ObjectWriter(DataSourceWriter):
             raise StoreWriteError(f"{refused} objects refused, e.g. {key!r}: {reason}")
 
 
-def _flag(options, name: str) -> bool:
-    return str(options.get(name, "false")).lower() == "true"
-
-
 class ObjectStoreSource(DataSource):
-    """``spark.read.format("landfall_objects").load(root)`` and its writer.
-
-    Reading gives one row per object: object_key and size_bytes; with option
-    ``digest`` the lower-case hex SHA-256 of its content, and with option
-    ``content`` the bytes themselves.  Folders are not objects.  Input
-    partitions are the root's top-level folders, plus top-level files in
-    packs.  ``df.write.format("landfall_objects").mode("append").save(root)``
-    writes each (object_key, content) row under its exact key, replacing an
-    equal key; unsafe or clashing keys make the write fail after the other
-    rows are written.
+    """``df.write.format("landfall_objects").mode("append").save(root)``.
+
+    Writes each (object_key, content) row under its exact key, replacing an
+    equal key; unsafe or clashing keys make the write fail after the other rows
+    are written.  To read a store, use :func:`list_objects` and :func:`read_objects`,
+    which spread its folders and files over tasks.
     """
 
     @classmethod
@@ -381,11 +310,7 @@ class ObjectStoreSource(DataSource):
         return "landfall_objects"
 
     def schema(self) -> str:
-        base = "object_key string, size_bytes long, sha256 string"
-        return base + ", content binary" if _flag(self.options, "content") else base
-
-    def reader(self, schema) -> DataSourceReader:
-        return _ObjectReader(self.options["path"], _flag(self.options, "digest"), _flag(self.options, "content"))
+        return "object_key string, content binary"
 
     def writer(self, schema, overwrite: bool) -> DataSourceWriter:
         if overwrite:
@@ -410,24 +335,33 @@ _DIGEST_ARROW = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64(
 
 #: Rows that a listing task passes on at once.
 LISTED_ROWS = 10_000
+#: Folders that a task lists below each of its own before it leaves the rest to other tasks.
+FOLDERS_AT_ONCE = 50
 
 
 def _list_folders(root: str):
+    """Files below each folder, and the folders that were not listed any more."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(root)
         for batch in batches:
-            for folder in batch.column("dir").to_pylist():
-                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}" if folder else base, recursive=False))
-                for begin in range(0, len(found), LISTED_ROWS):
-                    rows = [
-                        {
-                            "path": info.path[len(base) + 1 :],
-                            "is_dir": info.type == pafs.FileType.Directory,
-                            "size_bytes": info.size,
-                        }
-                        for info in found[begin : begin + LISTED_ROWS]
-                    ]
-                    yield pa.RecordBatch.from_pylist([r for r in rows if r["path"] != RESERVED], schema=_LEVEL_ARROW)
+            for top in batch.column("dir").to_pylist():
+                waiting = deque([top])
+                for _ in range(FOLDERS_AT_ONCE):
+                    if not waiting:
+                        break
+                    folder = waiting.popleft()
+                    found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}" if folder else base, recursive=False))
+                    files = []
+                    for info in found:
+                        path = info.path[len(base) + 1 :]
+                        if info.type != pafs.FileType.Directory:
+                            files.append({"path": path, "is_dir": False, "size_bytes": info.size})
+                        elif path != RESERVED:
+                            waiting.append(path)
+                    for begin in range(0, len(files), LISTED_ROWS):
+                        yield pa.RecordBatch.from_pylist(files[begin : begin + LISTED_ROWS], schema=_LEVEL_ARROW)
+                yield pa.RecordBatch.from_pylist([{"path": path, "is_dir": True} for path in waiting], schema=_LEVEL_ARROW)
 
     return run
 
@@ -460,21 +394,20 @@ def tasks_for(spark: SparkSession, rows: int, size: int = 0) -> int:
     return max(1, min(rows, wanted))
 
 
-def spread_files(files: DataFrame, key_col: str = "object_key") -> DataFrame:
-    """``files``, a stored table with ``size_bytes``, spread over tasks by their number and bytes."""
-    rows, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("size_bytes"), F.lit(0))).first()
+def spread_files(files: DataFrame, key_col: str = "object_key", size_col: str = "size_bytes") -> DataFrame:
+    """``files``, a stored table, spread over tasks by their number and bytes."""
+    rows, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(size_col), F.lit(0))).first()
     return files.repartition(tasks_for(files.sparkSession, rows, size), key_col)
 
 
 def walk_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every object of a store with its size: object_key, size_bytes.
 
-    The tree is listed level by level, the folders of each level spread over
-    tasks, so that only one flat folder is a single listing.  Each level is
-    stored once.
+    Each task lists some folders below its own and hands the others on; these are
+    spread over tasks again.  So a small tree takes one round, a large one is
+    listed by all cores, and only one flat folder is a single listing.  Each round
+    is stored once.
     """
-    from landfall.session import materialize
-
     require_root(root)
     ship_package(spark)
     folders, count, files = spark.createDataFrame([("",)], "dir string"), 1, None
@@ -488,19 +421,26 @@ def walk_tree(spark: SparkSession, root: str) -> DataFrame:
     return files
 
 
-def list_objects(spark: SparkSession, root: str, *, digest: bool = False) -> DataFrame:
+def list_objects(spark: SparkSession, root: str, *, digest: bool = False, known: DataFrame | None = None) -> DataFrame:
     """Every object of the store under every prefix, with its size.
 
     Sizes come from listing metadata (see :func:`walk_tree`); content is read
     only when ``digest`` is true, to add ``sha256``, in a separate pass whose
     files are hash-spread over tasks.  Empty and hidden objects are listed
-    under their exact keys.  Raises FileNotFoundError for a missing root.
+    under their exact keys.  ``known`` has digests that need not be taken again
+    (object_key, size_bytes, sha256), for example of objects just written.
+    Raises FileNotFoundError for a missing root.
     Columns: object_key, size_bytes[, sha256].
     """
     listing = walk_tree(spark, root)
     if not digest:
         return listing
-    return spread_files(listing).mapInArrow(_digest_files(root), "object_key string, size_bytes long, sha256 string")
+    same, taken = ["object_key", "size_bytes"], None
+    if known is not None:
+        taken = listing.join(known.select(*same, "sha256"), same)
+        listing = materialize(listing.join(known, same, "left_anti"), "undigested")
+    digested = spread_files(listing).mapInArrow(_digest_files(root), "object_key string, size_bytes long, sha256 string")
+    return digested if taken is None else digested.unionByName(taken)
 
 
 def _read_contents(root: str):

@@ -8,3 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def table_files(folder: str, pattern: str | None = None) -> str:
+    """The path of a table for a stream: all of a folder, or what ``pattern`` names in it.
+
+    The pattern is part of the path, so it finds a single file as well as a
+    folder of part files; Spark's own name filter would look at the part files' names.
+    """
+    return f"{folder.rstrip('/')}/{pattern}" if pattern else folder

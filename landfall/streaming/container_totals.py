@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 from landfall.operators.inventory import zero_filled
 from landfall.functions.columns import size_mib
 from landfall.sources.store import filesystem
-
-
-def _reader(spark: SparkSession, folder: str, file_glob: str | None):
-    reader = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader
+from landfall.sources.tables import table_files
 
 
 def run_container_totals(
@@ -42,11 +36,9 @@ def run_container_totals(
     the snapshot table (container, file_count, total_bytes).  Calling it
     again with the same ``state_dir`` resumes from the checkpoint.
     """
-    schema = _reader(spark, folder, file_glob).parquet(folder).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        stream = stream.option("pathGlobFilter", file_glob)
-    rows = stream.parquet(folder)
+    files = table_files(folder, file_glob)
+    stream = spark.readStream.schema(spark.read.parquet(files).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = stream.parquet(files)
     objects = rows.select("container", "blob_name", "size_bytes").dropDuplicates(["container", "blob_name"])
     per_container = objects.groupBy("container").agg(
         F.count(F.lit(1)).alias("file_count"), F.sum("size_bytes").alias("total_bytes")

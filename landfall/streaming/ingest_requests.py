@@ -32,8 +32,9 @@ from landfall.functions.columns import RAW_PREFIX
 from landfall.operators.requests import REQUEST_FIELDS
 from landfall.plans.ingest import store_listing, write_winners
 from landfall.plans.landing import Landing
-from landfall.session import materialize
+from landfall.session import materialize, work_dir
 from landfall.sources import store
+from landfall.sources.tables import table_files
 
 WebLoader = Callable[[SparkSession], object]
 
@@ -87,7 +88,7 @@ def land_batch(
 ) -> None:
     """Land one micro-batch of distinct requests, honouring the ledger."""
     spark = batch.sparkSession
-    landing = Landing(batch, web, prefix=prefix, durable=True)
+    landing = Landing(batch, web, prefix=prefix, durable=True, folder=work_dir(spark, "bodies"))
     winners = landing.winners
     order_type = winners.schema["write_order"].dataType
     previous = _ledger_before(spark, ledger, batch_id, order_type).withColumnRenamed("write_order", "_held")
@@ -95,8 +96,7 @@ def land_batch(
         F.col("_held").isNull() | (F.col("write_order") > F.col("_held"))
     ).drop("_held")
     newer = materialize(newer, "stream-winners")
-    around = materialize(store.keys_around(newer, store_root), "stored-keys")
-    decided, written = write_winners(newer, store_root, landing.archives, existing=around)
+    decided, written = write_winners(newer, store_root, landing.archives, landing.folder)
     delta = written.where(F.col("status") == "written").join(
         decided.select("url", "member_index", "object_key", "write_order"), ["url", "member_index", "object_key"]
     )
@@ -119,16 +119,15 @@ def run_stream_ingest(
 ) -> None:
     """Land every request file of ``folder`` not processed yet, then stop.
 
-    ``web_loader(session)`` returns the web (a response table or a
+    ``file_glob`` names the request table where ``folder`` holds others as well; it
+    may match files, or folders of part files.  ``web_loader(session)`` returns the web (a response table or a
     transport) for the session that runs each micro-batch.  Calling it again
     with the same ``state_dir`` resumes from the checkpoint.
     """
     store.ensure_root(store_root)
     schema = ", ".join(f"{name} {kind.simpleString()}" for name, kind in REQUEST_FIELDS.items())
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        stream = stream.option("pathGlobFilter", file_glob)
-    requests = stream.parquet(folder).select("request_id", "url", "requested_at").dropDuplicates(["request_id"])
+    requests = stream.parquet(table_files(folder, file_glob)).select("request_id", "url", "requested_at").dropDuplicates(["request_id"])
     ledger = f"{state_dir.rstrip('/')}/ledger"
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -97,25 +97,12 @@ def test_data_source_writer(spark, scratch):
     assert listing(spark, root) == {"k/a": (2,), "k/b": (0,), ".h": (1,)}
 
 
-def test_data_source_reader_matches_walk(spark, scratch):
-    root = os.path.join(scratch, "store")
-    rows = [(n, (n.encode() * 2) if n != "empty" else b"") for n in NAMES] + [(f"deep/{i}/x", b"d" * i) for i in range(5)]
-    materialize(store.write_objects(objects(spark, rows), root)).collect()
-    store.register(spark)
-    read = {
-        r.object_key: (r.size_bytes, r.sha256)
-        for r in spark.read.format("landfall_objects").option("digest", "true").load(root).collect()
-    }
-    assert read == listing(spark, root, digest=True)
-    assert {r.object_key for r in store.walk_tree(spark, root).collect()} == set(read)
-
-
 def test_only_real_clashes_are_reported_as_such(scratch, monkeypatch):
     import pytest
 
     from landfall.sources import store
 
-    putter = store._Putter(scratch)
+    putter = store.Putter(scratch)
     fill = store._bytes_filler(b"x")
     assert putter.put("a/b", fill)[2] == "written"
     assert putter.put("a", fill)[2] == putter.put("a/b/c", fill)[2] == "clash"

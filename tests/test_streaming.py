@@ -136,3 +136,22 @@ def test_ledger_snapshots_keep_the_same_result(spark, scratch, monkeypatch):
     }
     assert got == batch
     assert got["raw-data/enc.csv"] == hashlib.sha256(b"release 3").hexdigest()
+
+
+def test_streams_read_tables_in_part_files(spark, tables_root, scratch):
+    """A table that Spark wrote is a folder of part files, beside other tables."""
+    source = f"{tables_root}/sf0.001"
+    requests, web = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("fetch_requests", "remote_files"))
+    listing = spark.read.parquet(f"{source}/blob_listing.parquet")
+    containers = spark.read.parquet(f"{source}/storage_containers.parquet")
+    parts = {"fetch_requests": requests.orderBy("request_id"), "blob_listing": listing}
+    for name, table in parts.items():
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    root, state = f"{scratch}/store", f"{scratch}/state"
+    for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
+        streamed = si.stream_ingest_requests(spark, scratch, lambda s: web, root, state, file_glob="fetch_requests*.parquet")
+        found = {tuple(r) for r in streamed.collect()}
+        totals = ct.stream_container_totals(spark, scratch, containers, f"{scratch}/totals", file_glob="blob_listing*.parquet")
+        assert {tuple(r) for r in totals.collect()} == {tuple(r) for r in inventory.container_totals(listing, containers).collect()}
+    expected = ingest.ingest_archives(requests, web, f"{scratch}/batch").listing
+    assert len(found) > 10 and found == {tuple(r) for r in expected.collect()}
