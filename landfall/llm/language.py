@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.chain import Chain, Features, bucket, empty_chain, fit_chain
+from landfall.llm.text import SAMPLE_BYTES
 from landfall.llm.tokens import LETTER, LOWER, Words, blocks
 from landfall.session import ship_package
 
@@ -44,12 +45,13 @@ def fit_languages(
 ) -> Chain:
     """A chain fitted to up to ``texts_per_language`` labelled texts of each language.
 
-    The texts are those with the smallest hashes of their keys.  Runs of words
+    The texts are those of up to :data:`~landfall.llm.text.SAMPLE_BYTES` bytes with the
+    smallest hashes of their keys.  Runs of words
     of different languages are strung together, so that switches are learned.
     """
     by_hash = Window.partitionBy(lang).orderBy(F.xxhash64(F.col(key).cast("string")), key)
     chosen = (
-        docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+        docs.where(F.col(lang).isNotNull() & (F.octet_length(text) <= SAMPLE_BYTES))
         .select(key, lang)
         .withColumn("_rank", F.row_number().over(by_hash))
         .where(F.col("_rank") <= texts_per_language)

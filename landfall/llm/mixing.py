@@ -12,7 +12,9 @@ group starts where the counts of the earlier ones end.
 
 Edge cases: a null or empty text has size 0 and adds no words; a null source is
 a source of its own, ordered last; equal rows are separate documents; a source
-without words has target 0.  Extra columns are kept.
+without words has target 0; an empty table gives an empty result.  Columns of
+the input named ``size``, ``source_size``, ``target`` or ``copies`` are replaced, all
+others kept.
 """
 
 from __future__ import annotations
@@ -22,9 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.text import word_count
+from landfall.llm.text import carried, word_count
 from landfall.session import materialize
 
+RESULTS = ("size", "source_size", "target", "copies")
 #: Relative width of a size class: each doubling of the size is split in eight.
 CLASSES_PER_DOUBLING = 8
 #: A size class of one source is split in so many hash ranges that none gets more rows.
@@ -82,16 +85,16 @@ def mix_sources(
     the same copies however it is partitioned.
     """
     groups = 4 + docs.count() // ROWS_PER_GROUP
-    order = F.xxhash64(F.col(key).cast("string"), F.lit(seed), text)
-    sized = (
-        docs.withColumn("size", word_count(F.col(text)))
-        .withColumn("_order", order)
-        .withColumn("_class", _size_class(F.col("size")))
-        .withColumn("_group", F.pmod("_order", F.lit(groups)).cast("int"))
+    whole = docs.select(
+        F.struct("*").alias("row"),
+        word_count(F.col(text)).alias("size"),
+        F.xxhash64(F.col(key).cast("string"), F.lit(seed), text).alias("_order"),
+        F.col(key).cast("string").alias("_key"),
+        # A null source is joined as a value of its own: '' for null, '=' before a name.
+        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_source"),
     )
+    sized = whole.withColumn("_class", _size_class(F.col("size"))).withColumn("_group", F.pmod("_order", F.lit(groups)).cast("int"))
     place = ["_source", "_class", "_group"]
-    # A null source is joined as a value of its own: '' for null, '=' before a name.
-    sized = sized.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")))
     counts = materialize(
         sized.groupBy(*place).agg(F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_words")), "group-sizes"
     )
@@ -104,24 +107,19 @@ def mix_sources(
     starts = counts.select(*place, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")).join(
         targets, "_source"
     )
-    within = Window.partitionBy(*place).orderBy("_order", F.col(key).cast("string"))
+    within = Window.partitionBy(*place).orderBy("_order", "_key")
     offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rank = F.col("_before") + F.col("_rank")
+    crossed = F.floor(rank * expected + offset) - F.floor((rank - 1) * expected + offset)
     return (
         sized.withColumn("_rank", F.row_number().over(within))
-        .drop("source_size", "target", "copies")
         .join(starts, place)
-        .withColumn("_offset", offset)
-        .withColumn("_each", expected)
-        .withColumn(
-            "copies",
-            (F.floor(rank * F.col("_each") + F.col("_offset")) - F.floor((rank - 1) * F.col("_each") + F.col("_offset"))).cast("int"),
-        )
-        .drop(*place, "_order", "_rank", "_before", "_offset", "_each")
+        .select(*carried(docs, RESULTS), "size", "source_size", "target", crossed.cast("int").alias("copies"))
     )
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """One row for each copy that the mix takes."""
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("_copy")
+    whole = mixed.select(F.struct("*").alias("row"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return whole.select(*carried(mixed))

@@ -1,7 +1,7 @@
 """Personal data in texts: mail addresses, network addresses, card and phone numbers.
 
-The tagger sees only the shapes of words, so it finds what looks like personal
-data in its surroundings although no pattern accepts it.
+The tagger knows the shapes of words and what stands before them, so it finds
+personal data that no pattern accepts, such as national phone numbers.
 
 Edge cases: a null or empty text has no spans; equal texts get equal spans; a
 number of any length is read in linear time.
@@ -15,16 +15,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from landfall.llm.chain import Features, bucket
-from landfall.llm.spans import Detector, fit_detector, labelled_sample
-from landfall.llm.tokens import DIGIT, Words
+from landfall.llm.examples import PERSONAL_FORMS
+from landfall.llm.spans import Detector, fit_detector
+from landfall.llm.text import sample_texts
+from landfall.llm.tokens import DIGIT, LETTER, NOT_SPACE, Words, byte_table
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Texts worth labelling.
-HINT = r"@|\+[0-9]|[0-9]{6}|[0-9]\.[0-9]"
 
 
 def _digits(text: str) -> str:
@@ -74,17 +74,32 @@ def phone_numbers(text: str) -> list[tuple[int, int]]:
 FINDERS = {"email": mail_addresses, "ip": network_addresses, "card": card_numbers, "phone": phone_numbers}
 
 
+UPPER, LOWER_CASE = byte_table((65, 90)), byte_table((97, 122), (128, 255))
+
+
+def word_kinds(words: Words) -> np.ndarray:
+    """Which classes of characters a word has, and about how long it is."""
+    kinds = np.minimum((words.ends - words.starts) // 3, 15).astype(np.uint64)
+    for bit, table in enumerate((UPPER, LOWER_CASE, DIGIT, NOT_SPACE & ~LETTER & ~DIGIT), 4):
+        kinds |= (words.count(table) > 0).astype(np.uint64) << np.uint64(bit)
+    return kinds + np.uint64(1)
+
+
 def shape_features(words: Words) -> Features:
-    """The shape of a word and its neighbours, and how many digits and bytes it has."""
-    shapes = words.shapes()
+    """The shape and kind of a word, those of its neighbours, and the words before it."""
+    shapes, own, kinds = words.shapes(), words.hashes(), word_kinds(words)
     digits = np.minimum(words.count(DIGIT), 31).astype(np.uint64)
     bytes_ = np.minimum(words.ends - words.starts, 63).astype(np.uint64)
-    before, after = np.roll(shapes, 1), np.roll(shapes, -1)
-    mixed = shapes * np.uint64(31)
-    columns = [shapes, mixed + digits, digits * np.uint64(64) + bytes_, mixed ^ before, mixed ^ after]
+    mixed, kind = shapes * np.uint64(31), kinds * np.uint64(0x9E3779B97F4A7C15)
+    before, second, after = (words.neighbour(own, step) for step in (-1, -2, 1))
+    columns = [
+        *(shapes, mixed + digits, digits * np.uint64(64) + bytes_, kinds, own),
+        *(mixed ^ words.neighbour(shapes, step) for step in (-1, 1)),
+        *(kind ^ near for near in (before, second, after, words.neighbour(kinds, -1), words.neighbour(kinds, 1))),
+    ]
     return Features(np.stack([bucket(column, salt) for salt, column in enumerate(columns, 1)], 1))
 
 
 def fit_personal_data(docs: DataFrame, text: str = "text", rows: int = 400) -> Detector:
-    """A detector whose tagger learns from at most ``1.5 * rows`` texts."""
-    return fit_detector(labelled_sample(docs, text, HINT, rows), FINDERS, shape_features)
+    """A detector whose tagger learns from made-up phrases among the words of at most ``rows`` texts."""
+    return fit_detector(sample_texts(docs, text, rows), FINDERS, shape_features, PERSONAL_FORMS)

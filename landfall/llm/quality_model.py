@@ -40,6 +40,10 @@ COUNTED = (
 )
 #: Measures of a text: the counted bytes, words, distinct words, and words equal to the one before.
 MEASURES = len(COUNTED) + 3
+#: Characters of text that are scored at once, which bounds a task's memory.
+SCORED_CHARS = 1 << 21
+#: Longer texts are not learned from, so the sample that the driver gets has a bounded size.
+LEARNED_BYTES = 1 << 15
 #: Features that the values of metadata columns are hashed to, after those of words and measures.
 METADATA_SLOTS = 1 << 12
 FIRST_SLOT = (1 << WORD_BITS) + MEASURES * LEVELS
@@ -131,9 +135,14 @@ class Machine:
 
     def score(self, texts: list[str | None], metadata: Sequence[Sequence[int]] | None = None) -> np.ndarray:
         """The chance of label 1 for each text with its metadata slots."""
-        if not texts:
-            return np.zeros(0)
-        return 1 / (1 + np.exp(-np.clip(self.sums(describe(texts, metadata))[0], -30, 30).astype(float)))
+        sizes = np.cumsum([0] + [len(t or "") for t in texts])
+        found, begin = [np.zeros(0)], 0
+        while begin < len(texts):  # some texts at a time, or a single long one
+            end = max(begin + 1, int(np.searchsorted(sizes, sizes[begin] + SCORED_CHARS, "right")) - 1)
+            raw, _ = self.sums(describe(texts[begin:end], metadata[begin:end] if metadata is not None else None))
+            found.append(1 / (1 + np.exp(-np.clip(raw, -30, 30).astype(float))))
+            begin = end
+        return np.concatenate(found)
 
 
 def fit_machine(
@@ -191,7 +200,7 @@ def fit_quality(
     """
     known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
     chosen = known.orderBy(F.xxhash64(F.col("_key").cast("string")), "_key", "_label").limit(rows)
-    described = docs.select(key, text, metadata_slots(docs, metadata).alias("_slots"))
+    described = docs.where(F.coalesce(F.octet_length(text), F.lit(0)) <= LEARNED_BYTES).select(key, text, metadata_slots(docs, metadata).alias("_slots"))
     found = described.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(key, text, "_label", "_slots").collect()
     found.sort(key=lambda r: (r[0], r[2], r[1] or "", r[3]))
     machine = fit_machine([r[1] for r in found], np.array([r[2] for r in found], float), metadata=[r[3] for r in found])

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.text import SPACES, UPPER, let, words
+from landfall.llm.text import SPACES, UPPER, carried, let, sample_texts, words
 
 #: Words in one window of the repetition measure.
 WINDOW = 8
@@ -129,13 +129,13 @@ RULES = (
 
 
 class _Lazy(Mapping):
-    """Measures of a text and its words, built when a rule asks for them."""
+    """Measures of a text and its words, built when a rule asks for them, but for those already ``known``."""
 
-    def __init__(self, text: Column, found: Column):
-        self.text, self.found = text, found
+    def __init__(self, text: Column, found: Column, known: Mapping[str, Column] | None = None):
+        self.text, self.found, self.known = text, found, known or {}
 
     def __getitem__(self, name: str) -> Column:
-        return MEASURES[name](self.text, self.found)
+        return self.known[name] if name in self.known else MEASURES[name](self.text, self.found)
 
     def __iter__(self):
         return iter(MEASURES)
@@ -149,7 +149,8 @@ def measure(docs: DataFrame, text: str = "text", names: Sequence[str] = tuple(ME
     measured = let(
         words(F.col(text)), lambda found: F.struct(*[MEASURES[n](F.col(text), found).alias(n) for n in names])
     )
-    return docs.withColumn("_measured", measured).withColumns({n: F.col("_measured")[n] for n in names}).drop("_measured")
+    whole = docs.select(F.struct("*").alias("row"), measured.alias("measured"))
+    return whole.select(*carried(docs, names), *[F.col("measured")[n].alias(n) for n in names])
 
 
 def rejected_by(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
@@ -170,11 +171,11 @@ def order_rules(
 ) -> list[Rule]:
     """The rules by rejections per second, measured on ``sample_rows`` documents.
 
-    ``take`` reads only as many partitions as the sample needs.  Reading the
-    sample without any rule is timed first and subtracted.
+    The sample is taken by a hash of the text, so it does not follow the order of
+    the table.  Reading it without any rule is timed first and subtracted.
     """
-    texts = docs.select(text)
-    sample = docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema).cache()
+    rows = [(t,) for t in sample_texts(docs, text, sample_rows)]
+    sample = docs.sparkSession.createDataFrame(rows, "text string").withColumnRenamed("text", text).cache()
 
     def seconds(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -199,8 +200,15 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "tex
     return docs.filter(_rejected_text(ordered, text).isNull())
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
-    """Every document with all its measures and ``rejected_by``, for reports on the rules."""
+def judge(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", names: Sequence[str] = tuple(MEASURES)
+) -> DataFrame:
+    """Every document with the measures ``names`` and ``kept``, the verdict of the cascade.
+
+    Measures that are not asked for are computed only for documents that get as
+    far as a rule that needs them.
+    """
     ordered = order_rules(docs, rules, text)
-    measured = measure(docs, text)
-    return measured.withColumn("rejected_by", rejected_by(ordered, {n: F.col(n) for n in MEASURES}))
+    known = {name: F.col(name) for name in names}
+    verdict = rejected_by(ordered, _Lazy(F.col(text), words(F.col(text)), known))
+    return measure(docs, text, names).withColumn("kept", verdict.isNull())

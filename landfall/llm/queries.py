@@ -23,7 +23,7 @@ from landfall.llm import (
     spans,
     warc,
 )
-from landfall.session import work_dir
+from landfall.session import materialize, work_dir
 from landfall.sources.tables import read_table
 
 #: Weights that the sources take in turn.
@@ -54,26 +54,17 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The measures of each document and whether the quality rules keep it."""
-    judged = quality_rules.judge(read_table(spark, sf_dir, "documents"))
-    measures = {n: F.col(n) for n in quality_rules.MEASURES}
-    return judged.select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        quality_rules.rejected_by(quality_rules.BASE_RULES, measures).isNotNull().alias("base_failed"),
-        F.col("rejected_by").isNull().alias("kept"),
-        "rejected_by",
-    )
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.judge(read_table(spark, sf_dir, "documents").select("doc_id", "text"), names=names)
+    base = quality_rules.rejected_by(quality_rules.BASE_RULES, {name: F.col(name) for name in names})
+    return judged.select("doc_id", *names, base.isNotNull().alias("base_failed"), "kept")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"))
     smallest = found.groupBy("component", "fingerprint").agg(F.min("doc_id").alias("least"))
-    ids = smallest.groupBy("component").agg(F.min("least").alias("component_id"))
+    ids = materialize(smallest.groupBy("component").agg(F.min("least").alias("component_id")), "component-ids")
     return found.join(ids, "component").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -14,8 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from landfall.llm.chain import Features, bucket
-from landfall.llm.personal_data import shape_features
-from landfall.llm.spans import Detector, fit_detector, labelled_sample
+from landfall.llm.examples import SECRET_FORMS
+from landfall.llm.personal_data import shape_features, word_kinds
+from landfall.llm.spans import Detector, fit_detector
+from landfall.llm.text import sample_texts
 from landfall.llm.tokens import DIGIT, LETTER, NOT_SPACE, Words
 
 #: Letters match in either case, but only ASCII ones.
@@ -24,8 +26,6 @@ ASSIGNED = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEXADECIMAL = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-#: Texts worth labelling.
-HINT = r"(?i)password|passwd|secret|token|api_?key|AKIA|[0-9a-f]{16}"
 
 
 def assignments(text: str) -> list[tuple[int, int]]:
@@ -47,8 +47,7 @@ SYMBOL = NOT_SPACE & ~LETTER & ~DIGIT
 
 
 def secret_features(words: Words) -> Features:
-    """Shapes, neighbouring words and the digits and symbols of the whole piece of text."""
-    shapes, own = words.shapes(), words.hashes()
+    """Shapes, kinds and neighbouring words, and the shares of digits and symbols in the file."""
     lengths = np.maximum(words.ends - words.starts, 1)
     total = np.bincount(words.piece, lengths)
 
@@ -57,13 +56,12 @@ def secret_features(words: Words) -> Features:
         return np.minimum(counted * 32, 7).astype(np.uint64)[words.piece]
 
     file = share(DIGIT) * np.uint64(8) + share(SYMBOL)
-    before, second, after = np.roll(own, 1), np.roll(own, 2), np.roll(own, -1)
-    mixed = shapes * np.uint64(31)
-    columns = [before ^ mixed, second ^ mixed, after ^ mixed, mixed + file, own]
-    more = np.stack([bucket(column, salt) for salt, column in enumerate(columns, 11)], 1)
-    return Features(np.concatenate([shape_features(words).fixed[:, :3], more], 1))
+    kinds = word_kinds(words)
+    columns = [kinds * np.uint64(64) + file, words.shapes() * np.uint64(31) + file]
+    more = np.stack([bucket(column, salt) for salt, column in enumerate(columns, 21)], 1)
+    return Features(np.concatenate([shape_features(words).fixed, more], 1))
 
 
 def fit_secrets(docs: DataFrame, text: str = "text", rows: int = 400) -> Detector:
-    """A detector whose tagger learns from at most ``1.5 * rows`` texts."""
-    return fit_detector(labelled_sample(docs, text, HINT, rows), FINDERS, secret_features)
+    """A detector whose tagger learns from made-up phrases among the words of at most ``rows`` texts."""
+    return fit_detector(sample_texts(docs, text, rows), FINDERS, secret_features, SECRET_FORMS)

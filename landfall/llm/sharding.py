@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.llm.text import carried
+
 #: Jumps tried at once.  A chain is about ln(shards) long, so a second round is rare.
 STRIDE = 24
 RESULTS = ("shard", "slot", "grown_shard")
@@ -66,8 +68,7 @@ def assign_shards(
     groups = 8 + docs.count() // (shards * ROWS_PER_GROUP)
     stable = F.coalesce(F.col(key).cast("string"), F.xxhash64(text).cast("string"))
     placed = (
-        docs.withColumn("_order", F.xxhash64(stable, F.lit("slot"), text))
-        .withColumn("_at", jump(stable, shards))
+        docs.select(F.struct("*").alias("row"), F.xxhash64(stable, F.lit("slot"), text).alias("_order"), jump(stable, shards).alias("_at"))
         .withColumn("shard", F.col("_at.shard").cast("int"))
         .withColumn("grown_shard", F.when(F.col("_at.next") == shards, shards).otherwise(F.col("shard")).cast("int"))
         .withColumn("_group", F.pmod("_order", F.lit(groups)).cast("int"))
@@ -79,10 +80,10 @@ def assign_shards(
         .agg(F.count(F.lit(1)).alias("_rows"))
         .select("shard", "_group", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     )
-    within = Window.partitionBy("shard", "_group").orderBy("_order", F.col(key).cast("string"))
+    within = Window.partitionBy("shard", "_group").orderBy("_order", F.col("row")[key].cast("string"))
     return (
         placed.withColumn("_rank", F.row_number().over(within))
         .join(offsets, ["shard", "_group"])
         .withColumn("slot", (F.col("_before") + F.col("_rank") - 1).cast("long"))
-        .select(*[c for c in docs.columns if c not in RESULTS], *RESULTS)
+        .select(*carried(docs, RESULTS), *RESULTS)
     )

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.graph import connected_components
+from landfall.llm.text import carried
 from landfall.session import materialize, ship_package
 
 #: Shingles hashed at once; bounds the memory of a task on very long texts.
@@ -119,7 +120,8 @@ def near_duplicates(
         "fingerprints",
     )
     links = materialize(link_fingerprints(prints.select("fingerprint").distinct(), max_bits), "links")
-    components = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    # Stored, so that Spark sends it to every task or splits the rows of a fingerprint that very many texts share.
+    components = materialize(connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint"), "components")
     return prints.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
@@ -128,8 +130,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each component, that with the smallest key."""
     found = near_duplicates(docs, key, text, shingle_words, max_bits)
-    first = F.min(F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.col("text_hash").alias("hash")))
-    stay = materialize(found.groupBy("component").agg(first.alias("first")).select("first.key", "first.hash"), "survivors")
-    kept = docs.withColumn("_hash", F.xxhash64(text))
-    same = kept[key].eqNullSafe(stay["key"]) & (kept["_hash"] == stay["hash"])
-    return kept.join(stay, same, "left_semi").dropDuplicates([key, "_hash"]).drop("_hash")
+    rows = found.groupBy("component", F.col(key).alias("key"), "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", F.col("text_hash").alias("hash"), "rows"))
+    stay = materialize(rows.groupBy("component").agg(first.alias("first")).select("first.*"), "survivors")
+    whole = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("hash"))
+    same = whole["row"][key].eqNullSafe(stay["key"]) & (whole["hash"] == stay["hash"])
+    kept = whole.join(stay.where("rows = 1"), same, "left_semi")
+    repeated = stay.where("rows > 1")
+    if not repeated.isEmpty():  # of rows with equal key and text, any one stays
+        kept = kept.union(
+            whole.join(repeated, same, "left_semi")
+            .groupBy(F.col("row")[key], "hash")
+            .agg(F.first("row").alias("row"))
+            .select("row", "hash")
+        )
+    return kept.select(*carried(docs))

@@ -1,9 +1,13 @@
 """Finding sensitive spans by patterns and by a tagger that learns from them.
 
 Patterns give exact spans.  A conditional random field tags the words of the
-same texts as the beginning of a span, inside one, or outside, and is fitted to
-a small table of texts labelled by the patterns.  What it finds where no
-pattern matches is added as kind ``other``.
+same texts as the beginning of a span, inside one, or outside.  It is fitted to
+a small labelled table of made-up phrases, most of which no pattern accepts
+(see :mod:`landfall.llm.examples`).  What it finds where no pattern matches is
+added as kind ``other``.
+
+Spans depend on the text alone, never on its neighbours in a batch.  Texts are
+tagged in sequences of :data:`~landfall.llm.tokens.SEQUENCE_WORDS` words.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.chain import Chain, Features, empty_chain, fit_chain
+from landfall.llm.examples import labelled
 from landfall.llm.tokens import Words, blocks
 from landfall.session import ship_package
 
@@ -84,21 +89,21 @@ def _code_points(text: str, skipped: int) -> int:
 
 
 def fit_detector(
-    texts: Sequence[str | None], finders: Mapping[str, Finder], features: Callable[[Words], Features]
+    texts: Sequence[str], finders: Mapping[str, Finder], features: Callable[[Words], Features], forms: Sequence[str]
 ) -> Detector:
-    """A detector whose tagger is fitted to ``texts``, labelled by ``finders``."""
+    """A detector whose tagger is fitted to ``texts`` with made-up ``forms`` among their words."""
     labels = ["outside", "begin", "inside"]
     detector = Detector(finders, features, empty_chain(labels))
-    texts = [text for text in texts if text]
-    if not texts:
+    examples = labelled([text for text in texts if text], forms)
+    if not examples:
         detector.chain.moves[:, BEGIN] = -1  # nothing learned, so nothing is tagged
         detector.chain.weights[:, OUTSIDE] = 1
         return detector
-    (block,) = blocks(texts, 1 << 40)
+    (block,) = blocks([text for text, _ in examples], 1 << 40)
     words = block.words()
     truth = np.full(len(words), OUTSIDE)
-    for row, text in enumerate(texts):
-        for _, start, end in detector.by_pattern(text):
+    for row, (text, spans) in enumerate(examples):
+        for start, end in [*spans, *(found[1:] for found in detector.by_pattern(text))]:
             first = block.begins[row] + len(text[:start].encode())
             last = first + len(text[start:end].encode())
             low, high = np.searchsorted(words.ends, first, "right"), np.searchsorted(words.starts, last, "left")
@@ -108,12 +113,6 @@ def fit_detector(
     return detector
 
 
-def labelled_sample(docs: DataFrame, text: str, pattern: str, rows: int) -> list[str]:
-    """Up to ``rows`` texts that match ``pattern`` and half as many of any kind."""
-    texts = docs.select(text).where(F.col(text).isNotNull())
-    return [r[0] for r in texts.where(F.col(text).rlike(pattern)).take(rows) + texts.take(rows // 2)]
-
-
 def with_spans(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
     """``docs`` with ``spans``, an array of kind, start and end (a null text has none)."""
     ship_package(docs.sparkSession)

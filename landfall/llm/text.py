@@ -43,3 +43,14 @@ def carried(docs: DataFrame, replaced: Collection[str] = ()) -> list[Column]:
     Operators carry input rows in that struct, so their own columns clash with none of the input's.
     """
     return [F.col("row")[name].alias(name) for name in docs.columns if name not in replaced]
+
+
+#: Longer texts are not taken to learn from, so a sample of texts has a bounded size.
+SAMPLE_BYTES = 1 << 14
+
+
+def sample_texts(docs: DataFrame, text: str, rows: int) -> list[str]:
+    """Up to ``rows`` different texts, those with the smallest hashes, whatever the order of the table."""
+    short = docs.select(F.col(text).cast("string").alias("text")).where(F.octet_length("text").between(1, SAMPLE_BYTES))
+    found = short.select(F.xxhash64("text").alias("hash"), "text").orderBy("hash", "text").limit(4 * rows).collect()
+    return list(dict.fromkeys(r["text"] for r in found))[:rows]

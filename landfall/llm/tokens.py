@@ -104,6 +104,13 @@ class Words:
         place -= np.repeat(place[firsts], self.ends - self.starts)
         return mix(np.add.reduceat(_VALUES[codes] * _PLACES[place & 1023] * new, firsts))
 
+    def neighbour(self, values: np.ndarray, step: int) -> np.ndarray:
+        """The value of the word ``step`` words later in the same text, 0 where there is none."""
+        moved, piece = np.roll(values, -step), np.roll(self.piece, -step)
+        place = np.arange(len(values)) + step
+        moved[(piece != self.piece) | (place < 0) | (place >= len(values))] = 0
+        return moved
+
     def sequences(self) -> tuple[np.ndarray, np.ndarray]:
         """First word and length of each run of up to :data:`SEQUENCE_WORDS` words of one text."""
         begins = np.flatnonzero(np.diff(self.piece, prepend=-1))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import plain
+import xxhash
 from pyspark.sql import functions as F
 
 from landfall.llm import decontamination, mixing, quality_rules, sharding, simhash
@@ -16,13 +18,27 @@ def test_quality_measures_and_rules(docs, no_docs, texts):
     for r in judged:
         *measures, failed = plain.quality(texts[r.doc_id])
         assert [r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words] == measures
-        assert not failed or r.rejected_by is not None
+        assert not (failed and r.kept)
     kept = {r.doc_id for r in quality_rules.apply_rules(docs).collect()}
-    assert kept == {r.doc_id for r in judged if r.rejected_by is None}
+    assert kept == {r.doc_id for r in judged if r.kept}
     assert quality_rules.apply_rules(docs).columns == docs.columns
     assert quality_rules.judge(no_docs).count() == quality_rules.apply_rules(no_docs).count() == 0
 
 
+def test_verdicts_come_from_the_cascade_in_any_order(docs, monkeypatch):
+    names = ["n_words", "n_repeat_words"]
+    expected = {(r.doc_id, r.kept) for r in quality_rules.judge(docs).select("doc_id", "kept").collect()}
+    for order in (quality_rules.RULES, quality_rules.RULES[::-1]):
+        monkeypatch.setattr(quality_rules, "order_rules", lambda *_, order=order: list(order))
+        judged = quality_rules.judge(docs, names=names)
+        assert {(r.doc_id, r.kept) for r in judged.collect()} == expected
+        assert [c for c in judged.columns if c in quality_rules.MEASURES] == names
+    # What a rule asks for is computed only behind the rules before it.
+    monkeypatch.setitem(quality_rules.MEASURES, "n_capitals", lambda text, found: F.when(F.size(found) < 20, F.raise_error(F.lit("too early"))).otherwise(0))
+    monkeypatch.setattr(quality_rules, "order_rules", lambda docs, rules, text: list(rules))
+    assert quality_rules.judge(docs, names=["n_words"]).where("kept").count() > 0
+
+
 def test_repeated_lines_weigh_by_their_characters(spark):
     long = " ".join(f"word{i}" for i in range(120))
     stutter = "\n".join([" ".join(f"w{i}" for i in range(30)), *["again and again\r", "once more "] * 10])
@@ -30,7 +46,7 @@ def test_repeated_lines_weigh_by_their_characters(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     judged = {r.doc_id: r for r in quality_rules.judge(docs, [quality_rules.RULES[-1]]).collect()}
     assert {i: r.dup_line_chars for i, r in judged.items()} == {1: 8, 2: 9 * (13 + 8), 3: 0}
-    assert {i: r.rejected_by for i, r in judged.items()} == {1: None, 2: "repeated_lines", 3: None}
+    assert {i: r.kept for i, r in judged.items()} == {1: True, 2: False, 3: True}
     assert {r.doc_id for r in quality_rules.apply_rules(docs).collect()} == {1, 3}
 
 
@@ -160,3 +176,34 @@ def test_shards_grow_only_into_the_new_one(spark, docs, no_docs):
         assert max(map(len, slots.values())) < 1.6 * 5000 / shards
     assert sharding.assign_shards(docs, 4).where("shard between 0 and 3").count() == docs.count()
     assert sharding.assign_shards(no_docs, 4).count() == 0
+
+
+def test_copies_are_the_boundaries_that_a_running_sum_crosses(spark, docs):
+    """Adds up expected copies document by document, in the operator's order."""
+    mixed = mixing.mix_sources(docs, (5, 2, 1))
+    hashes = mixed.withColumn("order", F.xxhash64(F.col("doc_id").cast("string"), F.lit(17), "text"))
+    hashes = hashes.withColumn("start", F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), F.lit(17)))
+    by_source = defaultdict(list)
+    for r in hashes.collect():
+        by_source[r.source].append(r)
+    for rows in by_source.values():
+        rows.sort(key=lambda r: (math.floor(math.log2(r.size + 1) * 8), r.order % 4, r.order))
+        each, total = rows[0].target / max(rows[0].source_size, 1), rows[0].start % (1 << 20) / (1 << 20)
+        for r in rows:
+            assert r.copies == math.floor(total + each) - math.floor(total) or abs(total + each - round(total + each)) < 1e-9
+            total += each
+
+
+def test_shards_match_a_plain_jump_hash(spark):
+    def shard(key, shards):
+        at, following, step = -1, 0, 0
+        while following < shards:
+            at = following
+            hashed = xxhash.xxh64_intdigest(step.to_bytes(4, "little"), xxhash.xxh64_intdigest(key.encode(), 42))
+            following = math.floor((at + 1) / (((hashed >> 33) + 1) / (1 << 31)))
+            step += 1
+        return at
+
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    for shards in (1, 40, 1000):
+        assert all(r.shard == shard(str(r.doc_id), shards) for r in sharding.assign_shards(docs, shards).collect())
