@@ -50,7 +50,13 @@ SAMPLE_BYTES = 1 << 14
 
 
 def sample_texts(docs: DataFrame, text: str, rows: int) -> list[str]:
-    """Up to ``rows`` different texts, those with the smallest hashes, whatever the order of the table."""
+    """About ``rows`` different texts, those with the smallest hashes, whatever the order of the table.
+
+    The hashes are cut where twice as many texts are to be expected, so what the
+    driver gets does not grow with the table.
+    """
     short = docs.select(F.col(text).cast("string").alias("text")).where(F.octet_length("text").between(1, SAMPLE_BYTES))
-    found = short.select(F.xxhash64("text").alias("hash"), "text").orderBy("hash", "text").limit(4 * rows).collect()
-    return list(dict.fromkeys(r["text"] for r in found))[:rows]
+    share = min(1.0, 2 * rows / max(1, docs.count()))
+    chosen = short.where(F.shiftrightunsigned(F.xxhash64("text"), 11) < int(share * (1 << 53)))
+    found = chosen.distinct().select(F.shiftrightunsigned(F.xxhash64("text"), 11).alias("hash"), "text").collect()
+    return [r["text"] for r in sorted(found)[:rows]]
