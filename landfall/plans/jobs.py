@@ -20,6 +20,7 @@ from landfall.operators.joins import stored_side
 from landfall.operators.requests import distinct_requests, write_validated
 from landfall.operators.requests import validate_requests as validate
 from landfall.operators.upsert import upsert
+from landfall.plans import history
 from landfall.plans.landing import Landing
 from landfall.session import materialize, work_dir
 from landfall.sources.tables import read_table
@@ -201,6 +202,12 @@ def upsert_object_table(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def visit_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every visit with the time in which its encounter file held it, over all requests of the manifest."""
+    requests, web = read_table(spark, tables, "fetch_requests"), read_table(spark, tables, "remote_files")
+    return history.visit_history(requests, web, work_dir(spark, "visit-history"))
+
+
 # Inventory listing ------------------------------------------------------------
 
 
