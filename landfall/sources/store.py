@@ -12,6 +12,7 @@ Listing walks the tree in rounds, the folders of a round spread over tasks, and
 from __future__ import annotations
 
 import hashlib
+import io
 import uuid
 from collections import deque
 from collections.abc import Iterator
@@ -186,6 +187,34 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     return objects.select("object_key", "content").mapInArrow(_write_partition(root), WRITE_SCHEMA)
 
 
+class _Seekable(io.RawIOBase):
+    """A stored file that refuses to go before its start as Python's own files do; ``zipfile`` relies on that."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.file.read(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        place = offset + (0, self.file.tell(), self.file.size())[whence]
+        if place < 0:
+            raise OSError("before the start of the file")
+        self.file.seek(place)
+        return place
+
+    def tell(self) -> int:
+        return self.file.tell()
+
+
 def archive_bodies(batch: pa.RecordBatch, folder: str | None) -> Iterator[tuple[str, bytes | BinaryIO | None]]:
     """Each archive of a batch: its ``url``, and its ``body`` or, with a folder, the open file at its ``path``."""
     if folder is None:
@@ -198,7 +227,7 @@ def archive_bodies(batch: pa.RecordBatch, folder: str | None) -> Iterator[tuple[
             yield url, None
             continue
         with fs.open_input_file(f"{base}/{path}") as body:
-            yield url, body
+            yield url, io.BufferedReader(_Seekable(body), 1 << 16)
 
 
 def _land_partition(root: str, folder: str | None):

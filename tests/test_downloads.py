@@ -108,14 +108,15 @@ def test_no_row_holds_a_body_and_written_objects_are_not_read_again(spark, scrat
 
 def test_a_large_archive_is_read_by_several_tasks(spark, scratch):
     members = [("d/", None), *((f"f{i % 7}", bytes([i]) * (1000 + i)) for i in range(40)), ("empty", b""), ("bad", b"damaged" * 50)]
-    bodies = {"large": corrupt_member(make_zip(members), "bad"), "small": make_zip([("x", b"1"), ("x", b"2")]), "none": b"no archive"}
+    bodies = {"large": corrupt_member(make_zip(members), "bad"), "small": make_zip([("x", b"1"), ("x", b"2")]), "none": b"no archive", "empty": make_zip([]), "nothing": b""}
     for name, body in bodies.items():
         with open(f"{scratch}/{name}", "wb") as out:
             out.write(body)
     paths = spark.createDataFrame([(name, name) for name in bodies], "url string, path string")
     whole = archives.scan_stored_archives(paths, scratch).collect()
     split = archives.scan_stored_archives(paths, scratch, most_bytes=5_000).collect()
-    assert sorted(map(repr, split)) == sorted(map(repr, whole)) and len(split) == len(members) + 5
+    assert sorted(map(repr, split)) == sorted(map(repr, whole)) and len(split) == len(members) + 7
+    assert {r.url for r in split if r.archive_error} == {"none", "nothing"}
 
 
 def test_later_runs_fetch_only_what_is_missing(spark, scratch):
