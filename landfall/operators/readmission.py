@@ -10,6 +10,7 @@ someone it learned from.
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from landfall.operators.encounters import ATTRIBUTES, READMITTED, VISIT_FIELDS
 from landfall.session import materialize
@@ -155,7 +157,10 @@ def fit_risk(visits: DataFrame, folder: str, settings: Settings = Settings()) ->
     coded = materialize(_with_levels(distinct_visits(visits), settings).select("fold", "levels", "readmitted"), "risk-training")
     outcomes = _outcomes(coded, settings)
     folds = list(range(settings.folds))
-    cards = [_fit_scorecard(coded, outcomes, fold, settings) for fold in folds]
+    # A fit is many short jobs; side by side they fill the gaps between each other's.
+    fit = inheritable_thread_target(spark)(lambda fold: _fit_scorecard(coded, outcomes, fold, settings))
+    with ThreadPool(settings.folds) as threads:
+        cards = threads.map(fit, folds)
     _table(spark, folds, intercept=[c[0] for c in cards], points=[c[1] for c in cards]).write.parquet(f"{folder}/scorecards")
     scorecards = spark.read.parquet(f"{folder}/scorecards")
     _quality(score_visits(distinct_visits(visits), scorecards, settings), settings).write.parquet(f"{folder}/quality")
