@@ -34,7 +34,7 @@ from landfall.plans.ingest import store_listing, write_winners
 from landfall.plans.landing import Landing
 from landfall.session import materialize, work_dir
 from landfall.sources import store
-from landfall.sources.tables import table_files
+from landfall.sources.tables import file_stream, table_files
 
 WebLoader = Callable[[SparkSession], object]
 
@@ -88,6 +88,7 @@ def land_batch(
 ) -> None:
     """Land one micro-batch of distinct requests, honouring the ledger."""
     spark = batch.sparkSession
+    batch = materialize(batch, "stream-requests")  # read several times; each would go through the stream's state again
     landing = Landing(batch, web, prefix=prefix, durable=True, folder=work_dir(spark, "bodies"))
     winners = landing.winners
     order_type = winners.schema["write_order"].dataType
@@ -116,18 +117,21 @@ def run_stream_ingest(
     file_glob: str | None = None,
     prefix: str = RAW_PREFIX,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> None:
     """Land every request file of ``folder`` not processed yet, then stop.
 
     ``file_glob`` names the request table where ``folder`` holds others as well; it
     may match files, or folders of part files.  ``web_loader(session)`` returns the web (a response table or a
     transport) for the session that runs each micro-batch.  Calling it again
-    with the same ``state_dir`` resumes from the checkpoint.
+    with the same ``state_dir`` resumes from the checkpoint.  Each micro-batch is
+    a landing run, which reads a response table as a whole, so many small files
+    are better read by ``max_bytes_per_trigger``, which replaces the number of files.
     """
     store.ensure_root(store_root)
     schema = ", ".join(f"{name} {kind.simpleString()}" for name, kind in REQUEST_FIELDS.items())
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    requests = stream.parquet(table_files(folder, file_glob)).select("request_id", "url", "requested_at").dropDuplicates(["request_id"])
+    rows = file_stream(spark, table_files(folder, file_glob), schema, max_files_per_trigger, max_bytes_per_trigger)
+    requests = rows.select("request_id", "url", "requested_at").dropDuplicates(["request_id"])
     ledger = f"{state_dir.rstrip('/')}/ledger"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -152,6 +156,7 @@ def stream_ingest_requests(
     file_glob: str | None = None,
     prefix: str = RAW_PREFIX,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the request files, land them, and list the store afterwards.
 
@@ -166,5 +171,6 @@ def stream_ingest_requests(
         file_glob=file_glob,
         prefix=prefix,
         max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
     )
     return store_listing(spark, store_root)

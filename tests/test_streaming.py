@@ -155,3 +155,20 @@ def test_streams_read_tables_in_part_files(spark, tables_root, scratch):
         assert {tuple(r) for r in totals.collect()} == {tuple(r) for r in inventory.container_totals(listing, containers).collect()}
     expected = ingest.ingest_archives(requests, web, f"{scratch}/batch").listing
     assert len(found) > 10 and found == {tuple(r) for r in expected.collect()}
+
+
+def batches(state):
+    return len([name for name in os.listdir(f"{state}/checkpoint/commits") if name.isdigit()])
+
+
+def test_small_request_files_are_landed_together(spark, scratch):
+    src = os.path.join(scratch, "requests")
+    os.makedirs(src)
+    for i in range(6):  # newest first
+        requests_file(src, f"{i}.parquet", [(50 - i, f"http://w.test/r{3 - i % 3}.zip", 50 - i)], 4_000_000 + 100 * i)
+    web = spark.createDataFrame([(u, 200, b, None) for u, b in WEB.items()], "url string, status_code int, body binary, failure string")
+    root, state = f"{scratch}/store", f"{scratch}/state"
+    streamed = si.stream_ingest_requests(spark, src, lambda s: web, root, state, max_bytes_per_trigger=1 << 20)
+    got = {r.object_key: r.sha256 for r in streamed.collect()}
+    assert got["raw-data/enc.csv"] == hashlib.sha256(b"release 3").hexdigest() and len(got) == 3
+    assert batches(state) == 1
