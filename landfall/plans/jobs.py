@@ -23,7 +23,7 @@ from landfall.operators.upsert import upsert
 from landfall.plans import history
 from landfall.plans.landing import Landing
 from landfall.session import materialize, work_dir
-from landfall.sources.tables import read_table
+from landfall.sources.tables import BYTES_PER_BATCH, read_table
 from landfall.streaming import container_totals as streaming_totals
 
 PATIENT_DATA = "patient-data"
@@ -233,7 +233,12 @@ def stream_container_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per-container totals kept by a stream over the listing file(s)."""
     state = work_dir(spark, "stream-container-totals")
     return streaming_totals.stream_container_totals(
-        spark, tables, read_table(spark, tables, "storage_containers"), state, file_glob="blob_listing*.parquet"
+        spark,
+        tables,
+        read_table(spark, tables, "storage_containers"),
+        state,
+        file_glob="blob_listing*.parquet",
+        max_bytes_per_trigger=BYTES_PER_BATCH,
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from landfall.operators.inventory import zero_filled
 from landfall.functions.columns import size_mib
 from landfall.sources.store import filesystem
-from landfall.sources.tables import table_files
+from landfall.sources.tables import file_stream, table_files
 
 
 def run_container_totals(
@@ -29,16 +29,18 @@ def run_container_totals(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> str:
     """Process every listing file of ``folder`` that is not processed yet.
 
     Runs the stream with an available-now trigger and returns the path of
     the snapshot table (container, file_count, total_bytes).  Calling it
-    again with the same ``state_dir`` resumes from the checkpoint.
+    again with the same ``state_dir`` resumes from the checkpoint.  Each
+    micro-batch goes through every partition of the state, so many small files
+    are better read by ``max_bytes_per_trigger``, which replaces the number of files.
     """
     files = table_files(folder, file_glob)
-    stream = spark.readStream.schema(spark.read.parquet(files).schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = stream.parquet(files)
+    rows = file_stream(spark, files, spark.read.parquet(files).schema, max_files_per_trigger, max_bytes_per_trigger)
     objects = rows.select("container", "blob_name", "size_bytes").dropDuplicates(["container", "blob_name"])
     per_container = objects.groupBy("container").agg(
         F.count(F.lit(1)).alias("file_count"), F.sum("size_bytes").alias("total_bytes")
@@ -88,6 +90,7 @@ def stream_container_totals(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream a folder of listing files and return the per-container totals.
 
@@ -96,6 +99,11 @@ def stream_container_totals(
     seen give 0, 0, 0.0.  Equals the batch container totals.
     """
     snapshot = run_container_totals(
-        spark, folder, state_dir, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+        spark,
+        folder,
+        state_dir,
+        file_glob=file_glob,
+        max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
     )
     return current_totals(spark, snapshot, containers)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from landfall.operators import inventory
-from landfall.plans import ingest
+from landfall.plans import ingest, jobs
 from landfall.sources import store
 from landfall.streaming import container_totals as ct
 from landfall.streaming import ingest_requests as si
@@ -172,3 +172,14 @@ def test_small_request_files_are_landed_together(spark, scratch):
     got = {r.object_key: r.sha256 for r in streamed.collect()}
     assert got["raw-data/enc.csv"] == hashlib.sha256(b"release 3").hexdigest() and len(got) == 3
     assert batches(state) == 1
+
+
+def test_small_listing_files_are_counted_together(spark, scratch, monkeypatch):
+    rows = [("c1", f"a/{i % 50}", i % 50) for i in range(60)]
+    listing = spark.createDataFrame(rows, "container string, blob_name string, size_bytes long")
+    listing.repartition(6).write.parquet(f"{scratch}/blob_listing.parquet")
+    spark.createDataFrame([("c1",), ("c2",)], "container string").write.parquet(f"{scratch}/storage_containers.parquet")
+    monkeypatch.setattr(jobs, "work_dir", lambda session, purpose: f"{scratch}/state")
+    totals = {tuple(r) for r in jobs.stream_container_totals(spark, scratch).collect()}
+    assert totals == {("c1", 50, sum(range(50)), 0.0), ("c2", 0, 0, 0.0)}
+    assert batches(f"{scratch}/state") == 1
