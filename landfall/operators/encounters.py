@@ -70,17 +70,18 @@ def parse_visits(lines: DataFrame) -> DataFrame:
     An empty field or '?' is null.  A line fits if it is UTF-8, has every field,
     and holds nothing but digits within range where a number belongs.
     """
-    split = lines.withColumn("_fields", F.split(_text(), ","))
-    raw = {name: F.get("_fields", F.lit(k)) for k, name in enumerate(VISIT_FIELDS)}
-    given = {name: F.when(~field.isin("", "?"), field) for name, field in raw.items()}
+    # Fields are checked as arrays: an expression for each would make a method too large for the JVM to compile.
+    given = F.transform(F.split(_text(), ","), lambda field: F.when(~field.isin("", "?"), field))
+    split = lines.withColumn("_fields", given)
+    field = {name: F.get("_fields", F.lit(k)) for k, name in enumerate(VISIT_FIELDS)}
     numbers = [name for name, kind in VISIT_FIELDS.items() if kind == "bigint"]
     # \z is the very end; $ would let a line break pass.
-    typed = {name: F.when(given[name].rlike(r"^[0-9]+\z"), given[name].try_cast("bigint")) if name in numbers else given[name] for name in given}
-    fits = F.coalesce(F.size("_fields") == len(VISIT_FIELDS), F.lit(False))
-    parsed = split.withColumns(typed)
-    for name in numbers:
-        fits &= F.col(name).isNotNull() | given[name].isNull()
-    return parsed.withColumn("fits", fits).drop("_fields")
+    digits = F.transform(F.array(*[field[name] for name in numbers]), lambda text: F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
+    typed = split.withColumn("_numbers", digits)
+    wrong = F.size(F.array_compact(F.array(*[field[name] for name in numbers]))) != F.size(F.array_compact("_numbers"))
+    fits = F.coalesce(F.size("_fields") == len(VISIT_FIELDS), F.lit(False)) & ~wrong
+    number = {name: F.get("_numbers", F.lit(k)) for k, name in enumerate(numbers)}
+    return typed.withColumns(field | number | {"fits": fits}).drop("_fields", "_numbers")
 
 
 def load_encounters(objects: DataFrame, root: str, prefix: str = RAW_PREFIX) -> Encounters:
@@ -94,7 +95,8 @@ def load_encounters(objects: DataFrame, root: str, prefix: str = RAW_PREFIX) ->
     lines = read_lines(files, root, first_line=",".join(VISIT_FIELDS)).where(F.col("line_number") > 1)
     folder = work_dir(spark, "encounters")
     # One pass writes both tables; each is a folder of its own.
-    parse_visits(lines).write.partitionBy("fits").parquet(folder)
+    parsed = parse_visits(lines).withColumn("line", F.when(~F.col("fits"), F.col("line")))  # visits need no line
+    parsed.write.partitionBy("fits").parquet(folder)
     stored = spark.read.schema(f"object_key string, line_number long, line binary, {FIELDS_DDL}, fits boolean").parquet(folder)
     return Encounters(
         stored.where("fits").select("object_key", "line_number", *VISIT_FIELDS),

@@ -42,10 +42,11 @@ def content_changes(landing: Landing) -> DataFrame:
     )
 
 
-def visits_by_content(landing: Landing) -> DataFrame:
-    """The distinct visits of each content that the archives hold: sha256 and the fields."""
+def visits_by_content(landing: Landing, contents: DataFrame) -> DataFrame:
+    """The distinct visits of each of ``contents`` (sha256) that the archives hold: sha256 and the fields."""
     root = work_dir(landing.manifest.sparkSession, "contents")
-    one = landing.safe_files.groupBy("sha256").agg(F.min(F.struct("url", "member_index", "size_bytes")).alias("at"))
+    needed = landing.safe_files.join(contents, "sha256", "left_semi")
+    one = needed.groupBy("sha256").agg(F.min(F.struct("url", "member_index", "size_bytes")).alias("at"))
     picks = one.groupBy("at.url").agg(
         F.collect_list(F.struct(F.col("at.member_index").alias("member_index"), F.col("sha256").alias("object_key"))).alias("picks"),
         F.sum("at.size_bytes").alias("size_bytes"),
@@ -65,10 +66,14 @@ def visit_history(manifest: DataFrame, web, table: str) -> DataFrame:
     """
     spark = manifest.sparkSession
     landing = Landing(manifest, web, durable=True, folder=work_dir(spark, "bodies"))
-    changes, visits = stored_side(content_changes(landing)), stored_side(visits_by_content(landing))
+    changes = stored_side(content_changes(landing))
+    visits = stored_side(visits_by_content(landing, changes.select("sha256")))
     held = changes.join(visits, "sha256").select("object_key", "nth", "valid_from", "valid_to", F.struct(*VISIT_FIELDS).alias("visit"))
-    in_time = Window.partitionBy("object_key", "visit").orderBy("nth")
-    runs = held.withColumn("run", F.col("nth") - F.row_number().over(in_time)).groupBy("object_key", "visit", "run")
+    # The hash comes first, so that sorting hardly ever compares whole visits.
+    one_visit = ("hash", "object_key", "visit")
+    in_time = Window.partitionBy(*one_visit).orderBy("nth")
+    numbered = held.withColumn("hash", F.xxhash64("object_key", "visit"))
+    runs = numbered.withColumn("run", F.col("nth") - F.row_number().over(in_time)).groupBy(*one_visit, "run")
     history = runs.agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "nth").alias("valid_to"))
     history.select("object_key", "valid_from", "valid_to", "visit.*").write.parquet(table)
     return spark.read.parquet(table)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from landfall.operators import fetch, profiles
 from landfall.operators.encounters import VISIT_FIELDS
 from landfall.plans import history
+from landfall.plans.landing import Landing
 from landfall.sources import store
 from test_encounters import HEAD, visit
 from zipfixtures import make_zip
@@ -55,6 +56,15 @@ def test_history_holds_the_visits_of_every_time(spark, scratch):
     assert sorted(r.valid_from.hour for r in found if r.visit_id == 2) == [1, 6]
 
 
+def test_only_contents_that_a_key_held_are_parsed(spark, scratch):
+    body = make_zip([("a.csv", lines(visit(5))), ("a.csv", lines(visit(1)))])  # the second replaces the first at once
+    web = spark.createDataFrame([("one", 200, bytearray(body), None)], fetch.RESPONSE_SCHEMA)
+    manifest = spark.createDataFrame([(1, "one", T0)], "request_id long, url string, requested_at timestamp")
+    landing = Landing(manifest, web, durable=True, folder=f"{scratch}/bodies")
+    visits = history.visits_by_content(landing, history.content_changes(landing).select("sha256"))
+    assert [r.visit_id for r in visits.collect()] == [1]
+
+
 def _write(spark, root, files):
     store.write_objects(spark.createDataFrame(list(files.items()), "object_key string, content binary"), root).collect()
 
